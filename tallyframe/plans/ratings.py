@@ -190,7 +190,7 @@ def run_co_rating_graph(spark: SparkSession, folder: str, out: JobOutput | None
 
 
 def movie_average_query(spark: SparkSession, folder: str) -> DataFrame:
-    return run_movie_average(spark, folder).orderBy(F.col("avg_rating").desc(), "movie_id")
+    return movie_average(read_ratings(_lines(spark, folder)))
 
 
 def movie_average_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,12 +210,6 @@ def movie_rating_members_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_rating_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    edges = run_co_rating_graph(spark, folder)
-    return edges.orderBy(F.col("weight").desc(), "customer_a", "customer_b")
-
-
-def co_rating_graph_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The co-rating graph alone, without the job's writes (lazy)."""
     return co_rating_graph(accepted_ratings(_lines(spark, folder)))
 
 
