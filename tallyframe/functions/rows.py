@@ -1,31 +1,23 @@
-"""Computing a costly per-row expression once, and keeping rows by a field of it.
-
-Catalyst substitutes a projected column's defining expression into every place
-that refers to it, and pushes filters below projections the same way.  For a
-regex split that a reason column and seven typed columns all refer to, that is
-a dozen splits per line.  These helpers bind the value to a lambda variable of a
-one-element higher-order function, which Spark evaluates once per row, and keep
-rows inside a generator so the predicate is not pushed below the projection.
+"""Keeping rows by a check on costly parsed columns without computing them twice.
+
+Catalyst pushes a filter below the projection that defines the columns it tests,
+substituting each column's defining expression into the predicate.  For a reason
+column built from a regex split, that recomputes the split for every reference.
+Dropping rows inside a generator instead (``explode`` of an array that is null
+for unwanted rows) is not pushed down, so the projections below it each run once
+and stay in whole-stage code.  Stacked projections are themselves safe: Catalyst
+only merges them when that does not repeat a costly expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def explode_where(df: DataFrame, record: Column, keep: Callable[[Column], Column]) -> DataFrame:
-    """The fields of struct ``record`` as columns, for the rows where ``keep(record)`` holds.
-
-    The row is kept or dropped by filtering a one-element array inside ``explode``,
-    so ``record`` is built once and the check stays in the same whole-stage code.
-    """
-    kept = F.filter(F.array(record), keep)
-    return df.select(F.explode(kept).alias("_r")).select("_r.*")
+def keep_rows(df: DataFrame, keep: Column, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the rows of ``df`` where ``keep`` is true (null counts as false)."""
+    row = F.array(F.struct(*columns))
+    return df.select(F.explode(F.when(keep, row)).alias("_r")).select("_r.*")

@@ -40,7 +40,7 @@ def is_int32(stripped: Column) -> Column:
 
 def quote_count(c: Column) -> Column:
     """Number of double-quote characters in the text."""
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+    return F.length(c) - F.length(F.translate(c, '"', ""))
 
 
 def split_unquoted_commas(c: Column) -> Column:

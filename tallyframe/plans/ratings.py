@@ -19,7 +19,7 @@ from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_line_table
 
 GROUP = ["movie_id", "rating_text"]
 
@@ -149,7 +149,7 @@ def rating_prediction_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "rating_lines")
+    return read_line_table(spark, folder, "rating_lines")
 
 
 def read_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
