@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +46,16 @@ def local_path(uri: str) -> str | None:
     if parsed.scheme in ("", "file"):
         return parsed.path
     return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Use this for a table that several branches of one plan read: without it each
+    branch recomputes (and reshuffles) it, because the branches prune it
+    differently and Spark cannot share their exchanges.  The saved copy lives in
+    the session's shared checkpoint folder, so a lost executor does not force a
+    recomputation from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
