@@ -83,6 +83,11 @@ def _edge_fingerprint(e: DataFrame) -> tuple[int, int, int]:
     return int(row["n"]), int(row["x"] or 0), int(row["s"] or 0)
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two sets of distinct edges of equal size are equal: nothing of ``a`` is missing from ``b``."""
+    return a.select("u", "v").join(b.select("u", "v"), ["u", "v"], "left_anti").isEmpty()
+
+
 def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(id, component_id)``: the smallest id in each vertex's connected component.
 
@@ -95,13 +100,15 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     checkpoint_root(spark)
     e = links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = e.checkpoint(eager=True)
-    last = _edge_fingerprint(e)
+    last, previous = _edge_fingerprint(e), e
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         now = _edge_fingerprint(e)
-        if now == last:
+        # The fingerprint only proposes that a round changed nothing; the sets are
+        # then compared exactly, so a hash coincidence cannot stop the rounds early.
+        if now == last and _same_edges(e, previous):
             break
-        last = now
+        last, previous = now, e
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m")).select(
