@@ -47,6 +47,8 @@ def split_unquoted_commas(c: Column) -> Column:
     """Split on every comma that is followed by an even number of quotes.
 
     Valid for lines with an even number of quotes; keeps empty fields and quotes.
-    One linear regex pass per line instead of a look-ahead per comma.
+    Lines without quotes take a plain split on the comma; the others one linear
+    regex pass per line instead of a look-ahead per comma.
     """
-    return F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(quoted)
