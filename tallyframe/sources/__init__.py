@@ -1,5 +1,6 @@
 """Typed readers for the raw inputs and writers for the text reports and object files."""
 
+from tallyframe.sources.delimited import delimited_rejects, delimited_rows, parse_delimited, read_delimited
 from tallyframe.sources.files import export_files, ingest_files, manifest_for_keys
 from tallyframe.sources.posts import parse_posts, post_rejects, read_posts
 from tallyframe.sources.ratings import parse_ratings, rating_rejects, read_ratings
@@ -8,6 +9,10 @@ from tallyframe.sources.tables import read_lines, read_table
 from tallyframe.sources.text import tokenize
 
 __all__ = [
+    "delimited_rejects",
+    "delimited_rows",
+    "parse_delimited",
+    "read_delimited",
     "export_files",
     "ingest_files",
     "manifest_for_keys",
