@@ -185,7 +185,11 @@ def change_outcomes(objects: DataFrame, changes: DataFrame, chunk_width: int = D
 
 
 def list_keys(objects: DataFrame, changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
-    """Keys present after the log, computed without reading any payload."""
+    """Keys present after the log.
+
+    Payloads are read only to tell a put without data (which changes nothing) from
+    a valid one; they are dropped at the scan and never shuffled.
+    """
     log = apply_change_log(objects.select("key"), changes, chunk_width)
     return log.state.filter(F.col("v").isNotNull()).select("key")
 
