@@ -26,3 +26,13 @@ class JobOutput:
     def report(self, name: str, report: DataFrame) -> None:
         """Write the ``line`` column of an ordered report as text files."""
         write_lines(report, self.path(name))
+
+
+def written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Write ``report`` as a text file set under a fresh output folder; return the report.
+
+    Reports are numbered from a saved (checkpointed) ordering, so the returned rows
+    are the lines that were written.
+    """
+    JobOutput(spark, name=name).report(name, report)
+    return report

@@ -17,7 +17,7 @@ from tallyframe.operators.ordering import order_by_value, with_position
 from tallyframe.operators.pairs import DEFAULT_BLOCK_SIZE, pair_members, pairs_within, weight_of_pair
 from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
-from tallyframe.plans.outputs import JobOutput
+from tallyframe.plans.outputs import JobOutput, written_report
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
 from tallyframe.sources.tables import read_line_table
 
@@ -153,7 +153,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
-    return read_ratings(_lines(spark, folder))
+    return run_read_ratings(spark, folder)
 
 
 def rating_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,11 +190,12 @@ def run_co_rating_graph(spark: SparkSession, folder: str, out: JobOutput | None
 
 
 def movie_average_query(spark: SparkSession, folder: str) -> DataFrame:
-    return movie_average(read_ratings(_lines(spark, folder)))
+    return run_movie_average(spark, folder).orderBy(F.col("avg_rating").desc(), "movie_id")
 
 
 def movie_average_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    return movie_average_report(read_ratings(_lines(spark, folder)))
+    report = movie_average_report(read_ratings(_lines(spark, folder)))
+    return written_report(spark, "movie_average_report", report)
 
 
 def movie_rating_totals_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,11 +211,13 @@ def movie_rating_members_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_rating_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    return co_rating_graph(accepted_ratings(_lines(spark, folder)))
+    edges = run_co_rating_graph(spark, folder)
+    return edges.orderBy(F.col("weight").desc(), "customer_a", "customer_b")
 
 
 def co_rating_graph_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    return co_rating_graph_report(co_rating_edges(accepted_ratings(_lines(spark, folder))))
+    report = co_rating_graph_report(co_rating_edges(accepted_ratings(_lines(spark, folder))))
+    return written_report(spark, "co_rating_graph_report", report)
 
 
 def customer_degree_query(spark: SparkSession, folder: str) -> DataFrame:

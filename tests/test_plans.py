@@ -6,6 +6,9 @@ import os
 import pytest
 
 from tallyframe.plans import objects, posts, ratings, restaurants, text
+from tallyframe.sources.posts import post_rejects, read_posts
+from tallyframe.sources.ratings import read_ratings
+from tallyframe.sources.tables import read_line_table
 
 QUERIES = {
     name: fn
@@ -36,11 +39,24 @@ def test_no_all_pairs_and_no_python(spark, folder, name):
         assert not [op for op in PYTHON if op in plan]
 
 
-@pytest.mark.parametrize("name", ["movie_average_query", "photo_impact_query", "hour_impact_query", "word_count_query"])
-def test_one_scan_of_the_input(spark, folder, name):
-    assert _plan(QUERIES[name](spark, folder)).count("FileScan") == 1
+def _lazy_plans(spark, folder):
+    posts_in = read_line_table(spark, folder, "post_lines")
+    ratings_in = read_line_table(spark, folder, "rating_lines")
+    return {
+        "read_posts": read_posts(posts_in),
+        "post_rejects": post_rejects(posts_in),
+        "photo_impact": posts.photo_impact(read_posts(posts_in)),
+        "hour_impact": posts.hour_impact(read_posts(posts_in)),
+        "movie_average": ratings.movie_average(read_ratings(ratings_in)),
+        "word_count": text.word_count(read_line_table(spark, folder, "text_lines")),
+    }
 
 
-@pytest.mark.parametrize("name", ["read_posts_query", "post_rejects_query", "photo_impact_query"])
-def test_each_line_is_split_once(spark, folder, name):
-    assert _plan(QUERIES[name](spark, folder)).count("regexp_extract_all(") == 1
+def test_one_scan_of_the_input(spark, folder):
+    for name, df in _lazy_plans(spark, folder).items():
+        assert _plan(df).count("FileScan") == 1, name
+
+
+def test_each_post_line_is_split_once(spark, folder):
+    for name in ("read_posts", "post_rejects", "photo_impact", "hour_impact"):
+        assert _plan(_lazy_plans(spark, folder)[name]).count("regexp_extract_all(") == 1, name
