@@ -53,10 +53,18 @@ def movie_average_report(ratings: DataFrame) -> DataFrame:
     Rounding works on the exact integers (sum, count), so 25/8 prints 3.13 and 201/200
     prints 1.01, which rounding the double mean can get wrong.
     """
+    return _average_lines(_numbered_averages(ratings))
+
+
+def _numbered_averages(ratings: DataFrame) -> DataFrame:
+    """``(movie_id, s, c, avg_rating, line_no)`` in report order, saved once."""
     totals = ratings.groupBy("movie_id").agg(
         F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
     ).withColumn("avg_rating", F.col("s").cast("double") / F.col("c"))
-    numbered = with_position(totals, [F.col("avg_rating").desc(), F.col("movie_id").asc()], "line_no")
+    return with_position(totals, [F.col("avg_rating").desc(), F.col("movie_id").asc()], "line_no")
+
+
+def _average_lines(numbered: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", "movie_id", _two_decimals_half_up("s", "c"))
     return numbered.select("line_no", text.alias("line"))
 
@@ -85,14 +93,20 @@ def co_rating_graph(accepted: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
     return order_by_value(co_rating_edges(accepted, block_size), "weight", ["customer_a", "customer_b"])
 
 
-def co_rating_graph_report(edges: DataFrame) -> DataFrame:
-    """``(line_no, line)``: ``"(<a>,<b>) <weight>"`` heaviest first."""
-    order = [F.col("weight").desc(), F.col("customer_a").asc(), F.col("customer_b").asc()]
-    numbered = with_position(edges, order, "line_no")
+def _graph_order() -> list:
+    return [F.col("weight").desc(), F.col("customer_a").asc(), F.col("customer_b").asc()]
+
+
+def _graph_lines(numbered: DataFrame) -> DataFrame:
     line = F.format_string("(%d,%d) %d", "customer_a", "customer_b", "weight")
     return numbered.select("line_no", line.alias("line"))
 
 
+def co_rating_graph_report(edges: DataFrame) -> DataFrame:
+    """``(line_no, line)``: ``"(<a>,<b>) <weight>"`` heaviest first."""
+    return _graph_lines(with_position(edges, _graph_order(), "line_no"))
+
+
 def approx_co_rating_graph(
     accepted: DataFrame, block_size: int = 512, block_pair_budget: int = 64, seed: int = 17
 ) -> DataFrame:
@@ -173,9 +187,10 @@ def run_movie_average(spark: SparkSession, folder: str, out: JobOutput | None =
     out = out or JobOutput(spark, name="movie-average")
     lines = _lines(spark, folder)
     out.table("rating_rejects", rating_rejects(lines))
-    ratings = read_ratings(lines)
-    result = out.table("movie_average", movie_average(ratings))
-    out.report("movie_average_report", movie_average_report(ratings))
+    # One saved, numbered ordering feeds both the table and the report.
+    numbered = _numbered_averages(read_ratings(lines))
+    result = out.table("movie_average", numbered.select("movie_id", "avg_rating"))
+    out.report("movie_average_report", _average_lines(numbered))
     return result
 
 
@@ -184,8 +199,10 @@ def run_co_rating_graph(spark: SparkSession, folder: str, out: JobOutput | None
     out = out or JobOutput(spark, name="co-rating-graph")
     lines = _lines(spark, folder)
     out.table("rating_rejects", rating_rejects(lines))
-    edges = out.table("co_rating_graph", co_rating_graph(accepted_ratings(lines)))
-    out.report("co_rating_graph_report", co_rating_graph_report(edges))
+    # One saved, numbered ordering feeds both the table and the report.
+    numbered = with_position(co_rating_edges(accepted_ratings(lines)), _graph_order(), "line_no")
+    edges = out.table("co_rating_graph", numbered.select("customer_a", "customer_b", "weight"))
+    out.report("co_rating_graph_report", _graph_lines(numbered))
     return edges
 
 
