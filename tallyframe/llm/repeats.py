@@ -22,26 +22,21 @@ an empty result; other columns are left out.
 
 from __future__ import annotations
 
-import hashlib
-import pickle
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import binary, byte_view, chunks, prefix_hash, read, save, span_hash
+from tallyframe.llm.chunked import bucket_count, bucket_cuts, from_planes, pack, to_planes, unpack
+from tallyframe.llm.common import prefix_hash, read, save, span_hash
 
 #: Every remainder modulo 133 is a difference of two of these.
 MODULUS = 133
 COVER = (0, 1, 6, 22, 33, 40, 50, 59, 63, 88, 119, 131)
 CHUNK_BYTES = 2 << 20
-#: Bytes of text for each bucket of names.
-BUCKET_BYTES = 16 << 20
 
 
 class Chunk:
@@ -88,32 +83,10 @@ class Chunk:
         return self._spread(np.nonzero(starts)[0], 0, self.length)
 
 
-def _pack(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``(chunk, payload)``: compressed texts, under a number drawn from what they hold."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", CHUNK_BYTES):
-            data, ends = byte_view(binary(batch.column("text")))
-            content = pickle.dumps((batch.column("key").to_pylist(), data.tobytes(), ends), 5)
-            name = int.from_bytes(hashlib.sha256(content).digest()[:8], "big", signed=True)
-            yield pa.record_batch([pa.array([name]), pa.array([zstandard.compress(content, 3)])], names=["chunk", "payload"])
-
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(work, "chunk bigint, payload binary")
-
-
-def _planes(names: np.ndarray) -> bytes:
-    """Sorted names with their first bytes together, which compress well, then the second ones, ..."""
-    return np.ascontiguousarray(names.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _names(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
-
-
 def _answer(f: pd.DataFrame) -> pd.DataFrame:
     """Which names of a bucket more than one string has, and whether a chunk is the first to hold them."""
     f = f.sort_values("chunk", kind="stable")
-    each = [_names(p) for p in f["names"]]
+    each = [from_planes(p) for p in f["names"]]
     sizes = [len(x) for x in each]
     names = np.concatenate(each)
     order = np.argsort(names, kind="stable")
@@ -124,12 +97,8 @@ def _answer(f: pd.DataFrame) -> pd.DataFrame:
     again, first = np.zeros(len(names), bool), np.zeros(len(names), bool)
     again[order], first[order] = many[group], fresh
     cuts = np.cumsum(sizes)[:-1]
-    pack = lambda bits: [np.packbits(x).tobytes() for x in np.split(bits, cuts)]
-    return pd.DataFrame({"chunk": f["chunk"], "bucket": f["bucket"], "again": pack(again), "first": pack(first)})
-
-
-def _bucket_cuts(names: np.ndarray, buckets: int) -> np.ndarray:
-    return np.searchsorted(names, np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64))
+    packed = lambda bits: [np.packbits(x).tobytes() for x in np.split(bits, cuts)]
+    return pd.DataFrame({"chunk": f["chunk"], "bucket": f["bucket"], "again": packed(again), "first": packed(first)})
 
 
 def _known(chunk: Chunk, rounds: list[dict[int, tuple[bytes, bytes]]], buckets: int):
@@ -139,7 +108,7 @@ def _known(chunk: Chunk, rounds: list[dict[int, tuple[bytes, bytes]]], buckets:
         _, names = chunk.questions(answers)
         unique, at, kind = np.unique(names, return_index=True, return_inverse=True)
         again, first = np.zeros(len(unique), bool), np.zeros(len(unique), bool)
-        cuts = [0, *_bucket_cuts(unique, buckets), len(unique)]
+        cuts = [0, *bucket_cuts(unique, buckets), len(unique)]
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 for bits, packed in zip((again, first), found[bucket]):
@@ -154,17 +123,16 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     """``(key, n_bytes, spans, kept)``: the removed spans [start, stop) of each text and the bytes that stay.
 
     ``docs`` is read once for each round and must give the same rows in the same order each
-    time, as files do.  If it doesn't, the job fails rather than mix texts up.
+    time, as files do (see :func:`tallyframe.llm.chunked.pack`).
     """
     if length < MODULUS + 15:
         raise ValueError(f"strings of {MODULUS + 15} bytes or more are needed")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
+    buckets = bucket_count(docs, text)
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def chunk_of(payload: bytes) -> tuple[list, Chunk]:
-        keys, data, ends = pickle.loads(zstandard.decompress(payload))
-        return keys, Chunk(np.frombuffer(data, np.uint8), ends, length)
+        (keys,), data, ends = unpack(payload)
+        return keys, Chunk(data, ends, length)
 
     def known(chunk: Chunk, found, rounds: int):
         given = [{} for _ in range(rounds)]
@@ -173,7 +141,7 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
         return _known(chunk, given, buckets)
 
     def joined(answers: list[DataFrame]) -> DataFrame:
-        packed = _pack(docs, text, key)
+        packed = pack(docs, text, [F.col(key)], CHUNK_BYTES)
         if not answers:
             return packed.withColumn("found", F.lit(None).cast("array<struct<round:int,bucket:int,again:binary,first:binary>>"))
         every = reduce(DataFrame.unionByName, [a.withColumn("round", F.lit(i)) for i, a in enumerate(answers)])
@@ -188,8 +156,8 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
                     _, chunk = chunk_of(payload)
                     _, names = chunk.questions(known(chunk, found, rounds))
                     unique, counts = np.unique(names, return_counts=True)
-                    cuts = _bucket_cuts(unique, buckets)
-                    rows = [(name, b, _planes(part), np.packbits(n > 1).tobytes())
+                    cuts = bucket_cuts(unique, buckets)
+                    rows = [(name, b, to_planes(part), np.packbits(n > 1).tobytes())
                             for b, (part, n) in enumerate(zip(np.split(unique, cuts), np.split(counts, cuts))) if len(part)]
                     yield pd.DataFrame(rows, columns=["chunk", "bucket", "names", "twice"])
 
