@@ -68,6 +68,13 @@ def blocks(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
     return place, first
 
 
+def _exp(x: np.ndarray) -> np.ndarray:
+    """exp() in place; rows are first lowered by their largest value if any is large."""
+    if x.max(initial=0) > 60:
+        x -= x.max(-1, keepdims=True)
+    return np.exp(x, out=x)
+
+
 _AHEAD = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)[None, :]  # distance from query to key
 
 
@@ -104,9 +111,8 @@ class Model:
         k, v = before(k), before(v)
         score = q @ k.transpose(0, 2, 1) + np.where(_AHEAD >= 0, w["distance"][np.clip(_AHEAD, 0, 2 * BLOCK - 1)], -1e9).astype(np.float32)
         score[first, :, :BLOCK] = -1e9
-        score -= score.max(2, keepdims=True)
-        np.exp(score, out=score)
-        score /= score.sum(2, keepdims=True)
+        _exp(score)
+        score /= score @ np.ones((2 * BLOCK, 1), np.float32)
         both = np.concatenate([x, score @ v], axis=2).reshape(-1, 2 * WIDTH)
         hidden = both @ w["hidden"]
         hidden += w["shift"]
@@ -121,10 +127,8 @@ class Model:
         logits = self.forward(inputs, first)["logits"]
         flat = targets.reshape(-1)
         chosen = logits[np.arange(len(flat)), self.classes[flat]]
-        shift = logits.max(1, keepdims=True)
-        logits -= shift
-        np.exp(logits, out=logits)
-        total = np.log(logits @ np.ones(logits.shape[1], np.float32)) + shift[:, 0]
+        shift = logits.max(1) if logits.max() > 60 else np.float32(0)
+        total = np.log(_exp(logits) @ np.ones(logits.shape[1], np.float32)) + shift
         return (chosen - total + self.share[flat]).reshape(targets.shape)
 
     def gradients(self, inputs, targets, first, counts) -> dict[str, np.ndarray]:

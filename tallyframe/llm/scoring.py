@@ -34,7 +34,7 @@ from tallyframe.llm.common import in_fold, prefix_hash, ranges, read, save, shar
 FIT_DOCS = 2_000
 #: Share of a word's probability that comes from its count.
 COUNTED = 0.25
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -59,34 +59,54 @@ class Words:
         self.bounds = np.searchsorted(starts, ends)
         self._data, self._starts, self._sizes = data, starts[at], (stops - starts)[at]
 
-    def spelled(self) -> pa.Array:
-        """Each distinct word with a blank before it."""
-        ends = np.concatenate([[0], np.cumsum(self._sizes + 1)])
+    def spelled(self, some: np.ndarray) -> pa.Array:
+        """Some of the distinct words, each with a blank before it."""
+        starts, sizes = self._starts[some], self._sizes[some]
+        ends = np.concatenate([[0], np.cumsum(sizes + 1)])
         text = np.full(ends[-1], 32, np.uint8)
-        text[ranges(ends[:-1] + 1, self._sizes)] = self._data[ranges(self._starts, self._sizes)]
-        return pa.Array.from_buffers(pa.binary(), len(self._sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
-
-
-def _sequences(words: Words, merges: Merges):
-    """Subword ids of all texts, each framed by an end token: (ids, first id of each word, kinds with frames, bounds)."""
-    lists = encode_texts(merges, words.spelled())
-    end = len(words.names)
-    ids = np.append(lists.values.to_numpy(), len(merges.tokens)).astype(np.int64)
-    sizes = np.append(np.diff(lists.offsets.to_numpy()), 1).astype(np.int64)
-    texts = len(words.bounds) - 1
-    frames = np.stack([words.bounds[:-1], words.bounds[1:]], 1).reshape(-1)
-    kinds = np.insert(words.kind, frames, end)
-    bounds = words.bounds + 2 * np.arange(texts + 1)
-    starts = np.cumsum(sizes) - sizes
-    tokens = ids[ranges(starts[kinds], sizes[kinds])]
-    upto = np.concatenate([[0], np.cumsum(sizes[kinds])])
-    return tokens, upto[:-1], kinds, bounds, upto[bounds]
+        text[ranges(ends[:-1] + 1, sizes)] = self._data[ranges(starts, sizes)]
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
+
+
+class Speller:
+    """Subword ids of texts; words met before are looked up."""
+
+    def __init__(self, merges: Merges):
+        self._merges = merges
+        self._names, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.int32)
+
+    def _learn(self, words: Words) -> None:
+        at = np.searchsorted(self._names, words.names)
+        new = np.append(self._names, np.uint64(0))[at] != words.names
+        new |= at == len(self._names)
+        lists = encode_texts(self._merges, words.spelled(np.flatnonzero(new)))
+        sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+        names = np.concatenate([self._names, words.names[new]])
+        order = np.argsort(names, kind="stable")
+        self._names = names[order]
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])[order]
+        self._sizes = np.concatenate([self._sizes, sizes])[order]
+        self._ids = np.concatenate([self._ids, lists.values.to_numpy()])
+
+    def sequences(self, words: Words):
+        """Ids of all texts, each framed by end tokens: (ids, first id of each word, its kind, first words, first ids)."""
+        self._learn(words)
+        at = np.searchsorted(self._names, words.names)
+        texts, end = len(words.bounds) - 1, len(words.names)
+        starts, sizes = np.append(self._starts[at], len(self._ids)), np.append(self._sizes[at], 1)
+        frames = np.stack([words.bounds[:-1], words.bounds[1:]], 1).reshape(-1)
+        kinds = np.insert(words.kind, frames, end)
+        bounds = words.bounds + 2 * np.arange(texts + 1)
+        tokens = np.append(self._ids, len(self._merges.tokens))[ranges(starts[kinds], sizes[kinds])]
+        upto = np.concatenate([[0], np.cumsum(sizes[kinds])])
+        return tokens, upto[:-1], kinds, bounds, upto[bounds]
 
 
 def fit_model(texts: list[bytes], merges: Merges, steps_tokens: int = 3_000_000) -> attention.Model:
     """An attention model of whole texts; few texts are read up to four times."""
     ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    tokens, _, _, _, edges = _sequences(Words(np.frombuffer(b"".join(texts), np.uint8), ends), merges)
+    tokens, _, _, _, edges = Speller(merges).sequences(Words(np.frombuffer(b"".join(texts), np.uint8), ends))
     if not texts:
         tokens, edges = np.full(2, len(merges.tokens)), np.array([0, 2])
     epochs = int(np.clip(steps_tokens // len(tokens), 1, 4))
@@ -155,6 +175,7 @@ def score_texts(docs: DataFrame, merges: Merges, held_out: Column, text: str = "
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, merges = shared.value
+        speller = Speller(merges)
         for f in frames:
             for payload, found in zip(f["payload"], f["found"]):
                 (keys, held), data, ends = unpack(payload)
@@ -163,7 +184,7 @@ def score_texts(docs: DataFrame, merges: Merges, held_out: Column, text: str = "
                 count = np.concatenate([*(np.frombuffer(x["counts"], np.int64) for x in found), [train_docs]])
                 if len(count) != len(words.names) + 1:
                     raise RuntimeError("the documents changed between two readings")
-                tokens, at, kinds, bounds, edges = _sequences(words, merges)
+                tokens, at, kinds, bounds, edges = speller.sequences(words)
                 spelled = np.add.reduceat(token_scores(model, tokens, edges), at)
                 counts = count[kinds]
                 with np.errstate(divide="ignore"):
