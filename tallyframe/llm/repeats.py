@@ -36,7 +36,7 @@ from tallyframe.llm.common import prefix_hash, read, save, span_hash
 #: Every remainder modulo 133 is a difference of two of these.
 MODULUS = 133
 COVER = (0, 1, 6, 22, 33, 40, 50, 59, 63, 88, 119, 131)
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 class Chunk:
