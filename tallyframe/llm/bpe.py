@@ -237,7 +237,7 @@ def _replace(docs: DataFrame, column: str, name: str, kind, work) -> DataFrame:
     fields = [f for f in docs.schema.fields if f.name != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, column, 16 << 20) if kind != BinaryType() else batches:
+        for batch in chunks(batches, column) if kind != BinaryType() else batches:
             kept = [batch.column(batch.schema.get_field_index(f.name)) for f in fields]
             yield pa.record_batch([*kept, work(batch.column(column))], names=[*(f.name for f in fields), name])
 
