@@ -26,11 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from tallyframe.llm.common import binary, byte_view, chunks, prefix_hash, ranges, read, span_hash
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Bytes of text that are encoded together.
+CHUNK_BYTES = 1 << 20
 SPACE, LETTER, NUMBER, SIGN = range(4)
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -206,66 +208,103 @@ def replay(merges: Merges, data: np.ndarray, starts: np.ndarray) -> tuple[np.nda
     return token[:n][alive], np.add.reduceat(alive.astype(np.int64), starts)
 
 
-def encode_texts(merges: Merges, texts: pa.Array) -> pa.Array:
+class WordIds:
+    """Ids of the words met before, found by the words' 64-bit hashes."""
+
+    #: Words kept before all are forgotten, which bounds the memory of a task.
+    MOST = 1_000_000
+
+    def __init__(self):
+        self._names, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def find(self, names: np.ndarray, encode) -> tuple[np.ndarray, np.ndarray]:
+        """Start in ``ids`` and number of ids of each word; ``encode`` gives the ids and sizes of chosen new ones."""
+        if len(self._names) > self.MOST:
+            self.__init__()
+        at = np.searchsorted(self._names, names)
+        new = np.append(self._names, np.uint64(0))[at] != names
+        new |= at == len(self._names)
+        if new.any():
+            ids, sizes = encode(np.flatnonzero(new))
+            known = np.concatenate([self._names, names[new]])
+            order = np.argsort(known, kind="stable")
+            self._names = known[order]
+            self._starts = np.concatenate([self._starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
+            self._sizes = np.concatenate([self._sizes, sizes])[order]
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self._names, names)
+        return self._starts[at], self._sizes[at]
+
+
+def encode_texts(merges: Merges, texts: pa.Array, met: WordIds | None = None) -> pa.Array:
     """The ids of every text of a binary array without nulls, as an array of lists."""
+    met = met or WordIds()
     data, ends = byte_view(texts)
     # Code points start at every byte that does not continue one.
     heads = np.nonzero((data & 0xC0) != 0x80)[0]
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     firsts = np.searchsorted(heads, ends[:-1])
     starts = heads[word_starts(points, firsts)] if len(points) else heads
-    stops = np.append(starts[1:], len(data))[: len(starts)]
-    hashes = span_hash(prefix_hash(data), starts, stops)
-    _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
-    length = stops - starts
-    same = length == length[example][kind]
-    if not same.all() or (data != data[ranges(starts[example][kind], length)]).any():
-        # Two words share a hash: tell words apart by their bytes.
-        words = np.array([data[a:b].tobytes() for a, b in zip(starts, stops)], object)
-        _, example, kind = np.unique(words, return_index=True, return_inverse=True)
-    sizes = length[example]
-    ids, counts = replay(merges, data[ranges(starts[example], sizes)], np.cumsum(sizes) - sizes)
-    firsts_of = np.cumsum(counts) - counts
-    every = ids[ranges(firsts_of[kind], counts[kind])] if len(kind) else ids
-    upto = np.append(0, np.cumsum(counts[kind]))
-    offsets = upto[np.searchsorted(starts, ends)]
+    length = np.append(starts[1:], len(data))[: len(starts)] - starts
+    names, example, kind = np.unique(
+        span_hash(prefix_hash(data), starts, starts + length), return_index=True, return_inverse=True)
+
+    def encode(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = length[example[some]]
+        return replay(merges, data[ranges(starts[example[some]], sizes)], np.cumsum(sizes) - sizes)
+
+    at, counts = met.find(names, encode)
+    every = met.ids[ranges(at[kind], counts[kind])]
+    offsets = np.append(0, np.cumsum(counts[kind]))[np.searchsorted(starts, ends)]
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(every.astype(np.int32)))
 
 
-def _replace(docs: DataFrame, column: str, name: str, kind, work) -> DataFrame:
-    """``docs`` with ``name`` computed from ``column``, batch by batch."""
-    fields = [f for f in docs.schema.fields if f.name != name]
+def decode_ids(tokens: list[bytes], lists: pa.Array) -> pa.Array:
+    """The bytes that each list of token ids stands for; none for a null list."""
+    every = lists.values.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]) + lists.offsets[0].as_py()
+    return pa.array([b"".join(map(tokens.__getitem__, every[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def _with_columns(docs: DataFrame, new: dict[str, DataType], size_of: str | None, start) -> DataFrame:
+    """``docs`` with ``new`` columns; each task calls ``start`` for the function that computes them from a batch."""
+    fields = [f for f in docs.schema.fields if f.name not in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, column) if kind != BinaryType() else batches:
+        work = start()
+        for batch in chunks(batches, size_of, CHUNK_BYTES) if size_of else batches:
             kept = [batch.column(batch.schema.get_field_index(f.name)) for f in fields]
-            yield pa.record_batch([*kept, work(batch.column(column))], names=[*(f.name for f in fields), name])
+            yield pa.record_batch([*kept, *work(batch)], names=[*(f.name for f in fields), *new])
 
-    return docs.mapInArrow(run, StructType([*fields, StructField(name, kind)]))
+    return docs.mapInArrow(run, StructType([*fields, *(StructField(name, kind) for name, kind in new.items())]))
 
 
-def encode(docs: DataFrame, merges: Merges, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text in ``ids``."""
+def encode(docs: DataFrame, merges: Merges, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of each whole text in ``ids``, and what they decode to in ``decoded`` if named."""
     shared = docs.sparkSession.sparkContext.broadcast(merges)
-    return _replace(docs, text, ids, ArrayType(IntegerType()), lambda t: encode_texts(shared.value, binary(t)))
 
+    def start():
+        met, merges = WordIds(), shared.value
 
-def decode(docs: DataFrame, merges: Merges, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with the bytes that each list of token ids stands for in ``decoded``; null ids give none."""
-    shared = docs.sparkSession.sparkContext.broadcast(merges.tokens)
+        def work(batch: pa.RecordBatch) -> list[pa.Array]:
+            found = encode_texts(merges, binary(batch.column(text)), met)
+            return [found, decode_ids(merges.tokens, found)] if decoded else [found]
+
+        return work
+
+    return _with_columns(docs, {ids: ArrayType(IntegerType())} | ({decoded: BinaryType()} if decoded else {}), text, start)
 
-    def work(lists: pa.Array) -> pa.Array:
-        tokens, every = shared.value, lists.values.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]) + lists.offsets[0].as_py()
-        return pa.array([b"".join(map(tokens.__getitem__, every[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
-    return _replace(docs, ids, decoded, BinaryType(), work)
+def decode(docs: DataFrame, merges: Merges, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the bytes that each list of token ids stands for in ``decoded``."""
+    shared = docs.sparkSession.sparkContext.broadcast(merges.tokens)
+    return _with_columns(docs, {decoded: BinaryType()}, None, lambda: lambda batch: [decode_ids(shared.value, batch.column(ids))])
 
 
 def token_digests(docs: DataFrame, merges: Merges) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of texts encoded and decoded again."""
-    coded = decode(encode(docs.select("doc_id", "text"), merges).drop("text"), merges)
-    return coded.select(
+    return encode(docs.select("doc_id", "text"), merges, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

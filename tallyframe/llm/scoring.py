@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import attention
-from tallyframe.llm.bpe import RANK_FILE, Merges, encode_texts, read_merges
+from tallyframe.llm.bpe import RANK_FILE, Merges, WordIds, encode_texts, read_merges
 from tallyframe.llm.chunked import bucket_count, bucket_cuts, from_planes, pack, to_planes, unpack
 from tallyframe.llm.common import in_fold, prefix_hash, ranges, read, save, share_below, span_hash
 
@@ -72,33 +72,22 @@ class Speller:
     """Subword ids of texts; words met before are looked up."""
 
     def __init__(self, merges: Merges):
-        self._merges = merges
-        self._names, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.int32)
-
-    def _learn(self, words: Words) -> None:
-        at = np.searchsorted(self._names, words.names)
-        new = np.append(self._names, np.uint64(0))[at] != words.names
-        new |= at == len(self._names)
-        lists = encode_texts(self._merges, words.spelled(np.flatnonzero(new)))
-        sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
-        names = np.concatenate([self._names, words.names[new]])
-        order = np.argsort(names, kind="stable")
-        self._names = names[order]
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])[order]
-        self._sizes = np.concatenate([self._sizes, sizes])[order]
-        self._ids = np.concatenate([self._ids, lists.values.to_numpy()])
+        self._merges, self._met = merges, WordIds()
 
     def sequences(self, words: Words):
         """Ids of all texts, each framed by end tokens: (ids, first id of each word, its kind, first words, first ids)."""
-        self._learn(words)
-        at = np.searchsorted(self._names, words.names)
+
+        def encode(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            lists = encode_texts(self._merges, words.spelled(some))
+            return lists.values.to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64)
+
+        starts, sizes = self._met.find(words.names, encode)
         texts, end = len(words.bounds) - 1, len(words.names)
-        starts, sizes = np.append(self._starts[at], len(self._ids)), np.append(self._sizes[at], 1)
+        starts, sizes = np.append(starts, len(self._met.ids)), np.append(sizes, 1)
         frames = np.stack([words.bounds[:-1], words.bounds[1:]], 1).reshape(-1)
         kinds = np.insert(words.kind, frames, end)
         bounds = words.bounds + 2 * np.arange(texts + 1)
-        tokens = np.append(self._ids, len(self._merges.tokens))[ranges(starts[kinds], sizes[kinds])]
+        tokens = np.append(self._met.ids, len(self._merges.tokens))[ranges(starts[kinds], sizes[kinds])]
         upto = np.concatenate([[0], np.cumsum(sizes[kinds])])
         return tokens, upto[:-1], kinds, bounds, upto[bounds]
 
