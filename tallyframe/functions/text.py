@@ -15,17 +15,17 @@ PY_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202
 # Quotes stay in the field; a comma splits only outside quotes.
 _CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def java_strip(c: Column) -> Column:
     """Strip leading and trailing Java white space (tabs included, no-break spaces kept)."""
-    return F.regexp_replace(c, rf"^{JAVA_SPACE}+|{JAVA_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{JAVA_SPACE}+|{JAVA_SPACE}+\z", "")
 
 
 def py_strip(c: Column) -> Column:
     """Strip leading and trailing white space the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(c, rf"^{PY_SPACE}+|{PY_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{PY_SPACE}+|{PY_SPACE}+\z", "")
 
 
 def is_int64(stripped: Column) -> Column:

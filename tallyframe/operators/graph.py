@@ -195,4 +195,6 @@ def pagerank(
         score = new
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return score.select(F.col("id").alias("customer_id"), "score")

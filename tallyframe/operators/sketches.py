@@ -2,74 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.workspace import checkpoint_root
 
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, log_entries: int = 13) -> DataFrame:
+    """``(keys..., est)``: distinct values of ``column`` per key, in one partially aggregated pass.
 
-def approx_distinct(
-    df: DataFrame, keys: Sequence[str], column: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """``(keys..., est)``: distinct values of ``column`` per key.
-
-    A HyperLogLog++ sketch per key (relative standard deviation ``rsd``) gives the
-    estimate in one partially aggregated pass.  Keys whose estimate is below
-    ``exact_below`` are recounted exactly, restricted to their own rows, so small
-    groups get exact answers while large ones never build a full distinct set.
+    A theta sketch of up to 2**log_entries entries counts exactly while all values fit;
+    beyond, its relative standard error is about 2**(-log_entries / 2), here 1.1%.
     """
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_hll"))
-    small = sketch.filter(F.col("_hll") < exact_below).select(*keys)
-    exact = (
-        df.join(small, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-    )
-    return sketch.join(exact, list(keys), "left").select(
-        *keys, F.coalesce("_exact", "_hll").cast("bigint").alias("est")
-    )
-
-
-def _partition_heavy_hitters(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["word"].value_counts(dropna=False)
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        # Every word this partition drops has a count of at most the first one dropped.
-        bound = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        rows = pd.DataFrame({"word": kept.index.astype(object), "n": kept.values, "bound": bound})
-        marker = pd.DataFrame({"word": [None], "n": [0], "bound": [bound]})
-        yield pd.concat([rows, marker], ignore_index=True)
+    sketch = F.theta_sketch_agg(column, log_entries)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("est"))
 
-    return run
 
+def heavy_hitters(words: DataFrame, tracked: int = 100_000, report: int = 200) -> DataFrame:
+    """``(word, est)``: the ``report`` most frequent words by a frequent-items sketch.
 
-def heavy_hitters(words: DataFrame, capacity: int = 10_000, report: int = 200) -> DataFrame:
-    """``(word, est)``: the most frequent words with over-estimates of bounded error.
-
-    Each partition counts its own words (vectorised, in pandas) and keeps its
-    ``capacity`` most frequent ones, plus a bound on any word it dropped (the
-    largest dropped count).  A candidate's estimate is its kept counts plus the
-    bounds of the partitions that dropped it, so ``c(w) <= est <= c(w) +
-    N/(capacity+1)``.  Only ``capacity`` rows per partition are shuffled, however
-    many distinct words there are.  Returns the ``report`` largest estimates.
+    Estimates are never too low, and too high by a few of N / ``tracked`` at most for N words.
     """
-    summaries = words.select("word").mapInPandas(
-        _partition_heavy_hitters(capacity), "word string, n long, bound long"
-    )
-    checkpoint_root(words.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    all_bounds = summaries.filter(F.col("word").isNull()).agg(F.sum("bound")).first()[0] or 0
-    merged = summaries.filter(F.col("word").isNotNull()).groupBy("word").agg(
-        (F.sum("n") + F.lit(all_bounds) - F.sum("bound")).alias("est")
-    )
-    return merged.orderBy(F.col("est").desc(), F.col("word").asc()).limit(report)
-
+    top = words.agg(F.expr(f"approx_top_k(word, {report}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.aggregate import join_totals, members_by
 from tallyframe.operators.graph import connected_components, degree, pagerank, top_neighbours
 from tallyframe.operators.ordering import order_by_value, with_position
-from tallyframe.operators.pairs import DEFAULT_BLOCK_SIZE, pair_members, pairs_within, weight_of_pair
+from tallyframe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within
 from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput, written_report
@@ -107,31 +107,6 @@ def co_rating_graph_report(edges: DataFrame) -> DataFrame:
     return _graph_lines(with_position(edges, _graph_order(), "line_no"))
 
 
-def approx_co_rating_graph(
-    accepted: DataFrame, block_size: int = 512, block_pair_budget: int = 64, seed: int = 17
-) -> DataFrame:
-    """``(customer_a, customer_b, weight, exact)``: co-rating weights, estimated for huge groups.
-
-    Groups whose members split into more than ``block_pair_budget`` block pairs
-    (of ``block_size`` members each) evaluate only a hashed sample of block pairs
-    and scale their counts by the inverse sampling rate: an unbiased estimate at a
-    bounded cost per group.  Smaller groups are counted exactly, so ``exact`` is
-    true for edges built only from fully enumerated groups.
-    """
-    counted = accepted.groupBy(*GROUP, "customer_id").agg(F.count(F.lit(1)).alias("m"))
-    pairs = pair_members(counted, GROUP, "customer_id", ["m"], block_size, block_pair_budget, seed)
-    n = weight_of_pair(F.col("a_customer_id") == F.col("b_customer_id"), F.col("a_m"), F.col("b_m"))
-    scaled = pairs.select(
-        F.col("a_customer_id").alias("customer_a"),
-        F.col("b_customer_id").alias("customer_b"),
-        (n / F.col("_p")).alias("w"),
-        (F.col("_p") >= 1.0).alias("e"),
-    ).filter(F.col("w") > 0)
-    return scaled.groupBy("customer_a", "customer_b").agg(
-        F.sum("w").alias("weight"), F.bool_and("e").alias("exact")
-    )
-
-
 def customer_components(accepted: DataFrame) -> DataFrame:
     """``(customer_id, component_id)``: connected groups of the co-rating graph.
 
@@ -257,10 +232,6 @@ def approx_distinct_raters_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct(read_ratings(_lines(spark, folder)), ["movie_id"], "customer_id")
 
 
-def approx_co_rating_graph_query(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_co_rating_graph(accepted_ratings(_lines(spark, folder)))
-
-
 def rating_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
     train, test = rating_prediction_split(accepted_ratings(_lines(spark, folder)))
     return predict_ratings(train, test)

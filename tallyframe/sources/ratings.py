@@ -25,7 +25,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     stripped once; select rows with :func:`accepted_ratings` or
     :func:`rating_rejects` rather than a filter on ``reason``.
     """
-    split = lines.select("value", F.split(F.regexp_replace("value", ",+$", ""), ",", -1).alias("_f"))
+    split = lines.select("value", F.split(F.regexp_replace("value", r",+\z", ""), ",", -1).alias("_f"))
     f = F.col("_f")
     stripped = split.select(
         "value",

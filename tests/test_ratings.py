@@ -62,23 +62,6 @@ def test_total_weight_law(spark, data_dir):
     assert ratings.co_rating_edges(accepted).agg(F.sum("weight")).first()[0] == expected
 
 
-def test_approx_graph_exact_when_budget_allows_and_close_when_sampled(spark, data_dir):
-    accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.01/rating_lines.parquet"))
-    exact = rows(ratings.co_rating_edges(accepted))
-    full = rows(ratings.approx_co_rating_graph(accepted, block_size=4096, block_pair_budget=64))
-    assert [(a, b, float(w)) for a, b, w in exact] == [(a, b, w) for a, b, w, _ in full]
-    # One heavily sampled run has high variance; the estimator is unbiased, so the
-    # mean over seeds (sampling is hash-based, hence deterministic) lands close.
-    true_total = sum(w for _, _, w in exact)
-    totals = [
-        ratings.approx_co_rating_graph(accepted, block_size=4, block_pair_budget=3, seed=seed)
-        .agg(F.sum("weight")).first()[0]
-        for seed in range(8)
-    ]
-    assert any(abs(t - true_total) > 0.01 * true_total for t in totals)
-    assert abs(sum(totals) / len(totals) - true_total) <= 0.05 * true_total
-
-
 def test_components_match_union_find(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet"))
     got = dict(rows(ratings.customer_components(accepted)))
@@ -147,9 +130,15 @@ def test_approx_distinct_bounds(spark, data_dir):
     got = dict(rows(approx_distinct(r, ["movie_id"], "customer_id")))
     assert got.keys() == exact.keys()
     assert all(got[m] == d for m, d in exact.items() if d <= 100)
-    # Force the sketch path everywhere and check its error bound.
-    sketched = dict(rows(approx_distinct(r, ["movie_id"], "customer_id", exact_below=0)))
-    assert all(abs(sketched[m] - d) <= 0.1 * d for m, d in exact.items())
+    assert all(abs(got[m] - d) <= 0.1 * d for m, d in exact.items())
+    many = spark.range(200_000).select(F.lit("m").alias("movie_id"), F.col("id").alias("customer_id"))
+    assert abs(approx_distinct(many, ["movie_id"], "customer_id").first()["est"] - 200_000) <= 10_000
+
+
+def test_trailing_return_and_inner_line_end_stay_in_fields(spark):
+    lines = spark.createDataFrame([("391,25,\r",), ("391 \u0085,25,4",), ("391,25,,",)], "value string")
+    assert dict(rows(rating_rejects(lines))) == {"391,25,\r": "number", "391,25,,": "fields"}
+    assert [r.movie_id for r in read_ratings(lines).collect()] == ["391 \u0085"]
 
 
 def test_prediction_beats_movie_mean(spark, data_dir):
