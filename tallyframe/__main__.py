@@ -3,6 +3,9 @@
     python -m tallyframe JOB INPUT_FOLDER OUTPUT_FOLDER
     spark-submit --py-files tallyframe.zip tallyframe/__main__.py JOB INPUT_FOLDER OUTPUT_FOLDER
 
+The jobs on posts, ratings and words also take a text file, or a folder of text
+files, as their input: add ``--text``.
+
 Each job writes its result table(s) as Parquet, plus its quarantine of bad lines
 and its text report where it has them, under OUTPUT_FOLDER.  Intermediate saved
 tables go to the session's ``spark.checkpoint.dir``, which on a cluster must be
@@ -17,8 +20,10 @@ from pyspark.sql import SparkSession
 
 from tallyframe.plans import objects, posts, ratings, restaurants, text
 from tallyframe.plans.outputs import JobOutput
+from tallyframe.sources.tables import read_lines
 
-JOBS = {
+#: Jobs on raw lines, which may be text files.
+LINE_JOBS = {
     "word_count": text.run_word_count,
     "read_posts": posts.run_read_posts,
     "photo_impact": posts.run_photo_impact,
@@ -26,6 +31,8 @@ JOBS = {
     "read_ratings": ratings.run_read_ratings,
     "movie_average": ratings.run_movie_average,
     "co_rating_graph": ratings.run_co_rating_graph,
+}
+JOBS = LINE_JOBS | {
     "apply_changes": objects.run_apply_changes,
     "put_if_absent": objects.run_put_if_absent,
     "remove_objects": objects.run_remove_objects,
@@ -39,10 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted([*JOBS, "export_files"]))
     parser.add_argument("input", help="folder holding the job's input tables as <name>.parquet")
     parser.add_argument("output", help="folder to write the job's outputs to")
+    parser.add_argument("--text", action="store_true", help="input is a text file or a folder of text files")
     args = parser.parse_args(argv)
+    if args.text and args.job not in LINE_JOBS:
+        parser.error(f"--text goes with {', '.join(LINE_JOBS)}")
     spark = SparkSession.builder.appName(f"tallyframe-{args.job}").getOrCreate()
     if args.job == "export_files":
         objects.run_export_files(spark, args.input, args.output)
+    elif args.text:
+        LINE_JOBS[args.job](spark, args.input, JobOutput(spark, args.output), read_lines(spark, args.input))
     else:
         JOBS[args.job](spark, args.input, JobOutput(spark, args.output))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.skew import salt
 from tallyframe.workspace import checkpoint_root
 
 
@@ -132,9 +133,10 @@ def _neighbourhood(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the minimum of u's closed neighbourhood."""
-    both = _neighbourhood(e)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.join(mins, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    # A hub's neighbours are spread over salts; its minimum is sent to those that they use.
+    both = _neighbourhood(e).withColumn("_salt", salt("v"))
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.collect_set("_salt").alias("_salt"))
+    out = both.join(mins.withColumn("_salt", F.explode("_salt")), ["u", "_salt"]).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.filter(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
     ).distinct()
@@ -150,51 +152,52 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct()
 
 
-def pagerank(
-    edges: DataFrame,
+def group_pagerank(
+    rows: DataFrame,
+    group: list[str],
+    member: str,
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 500,
-    partitions: int | None = None,
 ) -> DataFrame:
-    """``(customer_id, score)``: weighted PageRank over the non-loop edges.
+    """``(<member>, score)``: PageRank of the graph that links the members of each group.
 
-    score(v) = (1-d)/N + d * sum_u score(u) w(u,v)/strength(u).  The transition
-    table is hash-partitioned on its source once and checkpointed, so each power
-    step shuffles only the N scores and the partial sums per destination.  Stops
-    when no score changes by more than ``tol`` relative to itself; the error
-    left is then within a few times ``tol`` of each score.
+    A link weighs the number of row pairs that two members share in their groups:
+    score(v) = (1-d)/N + d * sum_u score(u) w(u,v)/strength(u).  No pair is ever built.
+    With m rows of v in a group of n rows, its strength is the sum of m * (n - m).  With
+    x = score/strength and T the group's sum of m * x, what flows into v is the sum of
+    m * (T - m * x).  A step thus costs one pass over the members, also in large groups.
+
+    Stops when no score changes by more than ``tol`` relative to itself; the error left
+    is then within a few times ``tol`` of each score.  Members without links are left out.
     """
-    spark = edges.sparkSession
+    spark = rows.sparkSession
     checkpoint_root(spark)
-    d = directed(edges)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    strength = d.groupBy("src").agg(F.sum("weight").alias("_s"))
-    trans = (
-        d.join(strength, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_s")).alias("p"))
-        .repartition(parts, "src")
-        .checkpoint(eager=True)
+    members = rows.groupBy(*group, F.col(member).alias("id")).agg(F.count(F.lit(1)).alias("m"))
+    members = members.withColumn("_salt", salt("id"))
+    sizes = members.groupBy(*group).agg(
+        F.sum("m").alias("n"), F.count(F.lit(1)).alias("_members"), F.collect_set("_salt").alias("_salt")
     )
-    verts = strength.select(F.col("src").alias("id")).checkpoint(eager=True)
-    n = verts.count()
-    if n == 0:
-        return spark.createDataFrame([], "customer_id bigint, score double")
-    teleport = (1.0 - damping) / n
-    score = verts.select("id", F.lit(1.0 / n).alias("score")).repartition(parts, "id").checkpoint(eager=True)
-    for _ in range(max_iter):
-        flow = trans.join(score.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("p") * F.col("score")).alias("_in")
-        )
-        new = verts.join(flow, "id", "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
-        ).repartition(parts, "id").checkpoint(eager=True)
-        change = new.join(score.withColumnRenamed("score", "_old"), "id").agg(
-            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))
-        ).first()[0]
-        score = new
-        if change is not None and change < tol:
+    sizes = sizes.filter("_members > 1").withColumn("_salt", F.explode("_salt")).drop("_members")
+    members = members.join(sizes, [*group, "_salt"]).checkpoint(eager=True)
+    score = members.groupBy("id").agg(
+        F.sum(F.col("m") * (F.col("n") - F.col("m"))).alias("strength"), F.sum(F.col("m") * F.col("m")).alias("own")
+    ).checkpoint(eager=True)
+    n = score.count()
+    score = score.withColumn("score", F.lit(1.0 / max(n, 1)))
+    x = F.col("score") / F.col("strength")
+    for _ in range(max_iter if n else 0):
+        totals = members.join(score.select("id", x.alias("x")), "id").groupBy(*group).agg(
+            F.sum(F.col("m") * F.col("x")).alias("total"), F.collect_set("_salt").alias("_salt")
+        ).withColumn("_salt", F.explode("_salt"))
+        flow = members.join(totals, [*group, "_salt"]).groupBy("id").agg(F.sum(F.col("m") * F.col("total")).alias("_in"))
+        new = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("_in") - F.col("own") * x)
+        score = score.join(flow, "id").select(
+            "id", "strength", "own", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("change")
+        ).checkpoint(eager=True)
+        if score.agg(F.max("change")).first()[0] < tol:
             break
     else:
-        raise RuntimeError("PageRank did not converge")
-    return score.select(F.col("id").alias("customer_id"), "score")
+        if n:
+            raise RuntimeError("PageRank did not converge")
+    return score.select(F.col("id").alias(member), "score")

@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.skew import join_per_key
+
 OPS = ("put", "get", "remove")
 
 # Sequence number standing for "the object as stored before the log": a put before every change.
@@ -39,9 +41,9 @@ def _requests(changes: DataFrame, op: str) -> DataFrame:
 
 def _first_request_status(requests: DataFrame, objects: DataFrame, success_when_stored: bool) -> DataFrame:
     """``(seq, key, status)``: 0 for the lowest-seq request of a key meeting the stored condition."""
-    firsts = requests.groupBy("key").agg(F.min("seq").alias("_first"))
     stored = objects.select("key", F.lit(True).alias("_stored"))
-    tagged = requests.select("seq", "key").join(firsts, "key").join(stored, "key", "left")
+    firsts = requests.groupBy("key").agg(F.min("seq").alias("_first")).join(stored, "key", "left")
+    tagged = join_per_key(requests.select("seq", "key"), firsts, ["key"], ["seq"])
     is_stored = F.coalesce(F.col("_stored"), F.lit(False))
     ok = (F.col("seq") == F.col("_first")) & (is_stored if success_when_stored else ~is_stored)
     return tagged.select("seq", "key", F.when(ok, 0).otherwise(1).cast("int").alias("status"))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregate import join_totals, members_by
-from tallyframe.operators.graph import connected_components, degree, pagerank, top_neighbours
+from tallyframe.operators.graph import connected_components, degree, group_pagerank, top_neighbours
 from tallyframe.operators.ordering import order_by_value, with_position
 from tallyframe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within
 from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput, written_report
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
-from tallyframe.sources.tables import read_line_table
+from tallyframe.sources.tables import read_table
 
 GROUP = ["movie_id", "rating_text"]
 
@@ -138,7 +138,7 @@ def rating_prediction_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_line_table(spark, folder, "rating_lines")
+    return read_table(spark, folder, "rating_lines")
 
 
 def read_ratings_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,18 +149,22 @@ def rating_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     return rating_rejects(_lines(spark, folder))
 
 
-def run_read_ratings(spark: SparkSession, folder: str, out: JobOutput | None = None) -> DataFrame:
+def run_read_ratings(
+    spark: SparkSession, folder: str, out: JobOutput | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Parse rating lines: write typed ratings and the quarantine; return the ratings."""
     out = out or JobOutput(spark, name="read-ratings")
-    lines = _lines(spark, folder)
+    lines = lines or _lines(spark, folder)
     out.table("rating_rejects", rating_rejects(lines))
     return out.table("ratings", read_ratings(lines))
 
 
-def run_movie_average(spark: SparkSession, folder: str, out: JobOutput | None = None) -> DataFrame:
+def run_movie_average(
+    spark: SparkSession, folder: str, out: JobOutput | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Movie average job: quarantine, result table and two-decimal report; returns the table."""
     out = out or JobOutput(spark, name="movie-average")
-    lines = _lines(spark, folder)
+    lines = lines or _lines(spark, folder)
     out.table("rating_rejects", rating_rejects(lines))
     # One saved, numbered ordering feeds both the table and the report.
     numbered = _numbered_averages(read_ratings(lines))
@@ -169,10 +173,12 @@ def run_movie_average(spark: SparkSession, folder: str, out: JobOutput | None =
     return result
 
 
-def run_co_rating_graph(spark: SparkSession, folder: str, out: JobOutput | None = None) -> DataFrame:
+def run_co_rating_graph(
+    spark: SparkSession, folder: str, out: JobOutput | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Co-rating graph job: quarantine, edge table and text report; returns the edges."""
     out = out or JobOutput(spark, name="co-rating-graph")
-    lines = _lines(spark, folder)
+    lines = lines or _lines(spark, folder)
     out.table("rating_rejects", rating_rejects(lines))
     # One saved, numbered ordering feeds both the table and the report.
     numbered = with_position(co_rating_edges(accepted_ratings(lines)), _graph_order(), "line_no")
@@ -225,7 +231,7 @@ def customer_components_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_pagerank_query(spark: SparkSession, folder: str) -> DataFrame:
-    return pagerank(co_rating_edges(accepted_ratings(_lines(spark, folder))))
+    return group_pagerank(accepted_ratings(_lines(spark, folder)), GROUP, "customer_id")
 
 
 def approx_distinct_raters_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,26 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than that.
-
-    A Parquet file is split by row group; a table stored as one small-row-group
-    file scans in one task, which then parses every line alone.  Large inputs
-    already scan in many tasks and are returned unchanged, so no shuffle is added
-    there.  The round-robin shuffle is sorted first (Spark's default), so a
-    retried task gets the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw text lines, spread for parsing (see :func:`spread`)."""
-    return spread(read_table(spark, folder, name))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder of text files: ``value STRING``.
 

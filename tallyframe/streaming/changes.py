@@ -25,6 +25,8 @@ _OUTCOMES = StructType().add("seq", LongType()).add("status", IntegerType()).add
 
 
 def _apply_batch(log: BatchLog, objects: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    if log.is_committed(batch_id):
+        return
     log.write("changes", batch.select("seq", "op", "key", "data"), batch_id)
     history = log.read("changes", schemas.CHANGES, extra_batch=batch_id).drop("batch")
     touched = batch.filter(F.col("key").isNotNull()).select("key").distinct()

@@ -8,7 +8,7 @@ import pytest
 from tallyframe.plans import objects, posts, ratings, restaurants, text
 from tallyframe.sources.posts import post_rejects, read_posts
 from tallyframe.sources.ratings import read_ratings
-from tallyframe.sources.tables import read_line_table
+from tallyframe.sources.tables import read_table
 
 QUERIES = {
     name: fn
@@ -40,15 +40,15 @@ def test_no_all_pairs_and_no_python(spark, folder, name):
 
 
 def _lazy_plans(spark, folder):
-    posts_in = read_line_table(spark, folder, "post_lines")
-    ratings_in = read_line_table(spark, folder, "rating_lines")
+    posts_in = read_table(spark, folder, "post_lines")
+    ratings_in = read_table(spark, folder, "rating_lines")
     return {
         "read_posts": read_posts(posts_in),
         "post_rejects": post_rejects(posts_in),
         "photo_impact": posts.photo_impact(read_posts(posts_in)),
         "hour_impact": posts.hour_impact(read_posts(posts_in)),
         "movie_average": ratings.movie_average(read_ratings(ratings_in)),
-        "word_count": text.word_count(read_line_table(spark, folder, "text_lines")),
+        "word_count": text.word_count(read_table(spark, folder, "text_lines")),
     }
 
 

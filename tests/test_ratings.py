@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyframe.operators.graph import connected_components, pagerank
+from tallyframe.operators.graph import connected_components, group_pagerank
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans import ratings
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
@@ -106,7 +106,7 @@ def test_pagerank_matches_linear_solve(spark, data_dir):
         w[index[b], index[a]] += x
     p = w / w.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(n) - 0.85 * p.T, np.full(n, 0.15 / n))
-    got = dict(rows(pagerank(edges), ndigits=15))
+    got = dict(rows(group_pagerank(accepted, ratings.GROUP, "customer_id"), ndigits=15))
     assert len(got) == n
     assert abs(sum(got.values()) - 1) < 1e-9
     for c, s in got.items():
@@ -114,6 +114,19 @@ def test_pagerank_matches_linear_solve(spark, data_dir):
         assert abs(s - e) <= 1e-6 * e or abs(s - e) <= 1e-12
 
 
+def test_pagerank_of_one_large_group(spark):
+    # All pairs of this group would be five billion links.
+    members = spark.range(100_000).select(F.lit(1).alias("g"), F.col("id").alias("customer_id"))
+    scores = group_pagerank(members, ["g"], "customer_id")
+    low, high, n = scores.agg(F.min("score"), F.max("score"), F.count("*")).first()
+    assert n == 100_000 and abs(low * n - 1) < 1e-6 and abs(high * n - 1) < 1e-6
+
+
+def test_pagerank_without_links(spark):
+    lonely = spark.createDataFrame([(1, 7), (1, 7), (2, 8)], "g int, customer_id bigint")
+    assert group_pagerank(lonely, ["g"], "customer_id").count() == 0
+
+
 def test_degree_laws(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.01/rating_lines.parquet"))
     edges = ratings.co_rating_edges(accepted)
