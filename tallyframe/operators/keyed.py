@@ -17,7 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.running import totals_before
 from tallyframe.operators.skew import join_per_key
+from tallyframe.workspace import materialize
 
 OPS = ("put", "get", "remove")
 
@@ -186,6 +188,25 @@ def change_outcomes(objects: DataFrame, changes: DataFrame, chunk_width: int = D
     )
 
 
+def object_history(objects: DataFrame, changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """``(key, version, from_seq, to_seq, data)``: every version that each object ever had.
+
+    A stored put begins a version and a remove ends it; a stored object is the first version
+    of its key, with a null ``from_seq``.  ``to_seq`` is null while a version is present.
+    """
+    log = apply_change_log(objects, changes, chunk_width)
+    done = materialize(log.outcomes.filter((F.col("status") == 0) & (F.col("op") != "get")))
+    begun = done.filter(F.col("op") == "put").select("key", F.col("seq").alias("v")).unionByName(
+        objects.select("key", F.lit(STORED).cast("bigint").alias("v"))
+    )
+    numbered = totals_before(begun.withColumn("n", F.lit(1)), "key", "v", ["n"])
+    ended = done.filter(F.col("op") == "remove").select("key", "v", F.col("seq").alias("to_seq"))
+    versions = numbered.join(ended, ["key", "v"], "left").select(
+        "key", "v", (F.col("n_before") + 1).alias("version"), F.when(F.col("v") != STORED, F.col("v")).alias("from_seq"), "to_seq"
+    )
+    return _payloads(versions, objects, log.put_data, "data").select("key", "version", "from_seq", "to_seq", "data")
+
+
 def list_keys(objects: DataFrame, changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
     """Keys present after the log.
 

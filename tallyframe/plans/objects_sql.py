@@ -99,3 +99,16 @@ WITH ranked AS (
   SELECT * FROM store_changes WHERE seq <= (SELECT seq FROM ranked WHERE i = (n - 1) // 2)
 )
 """.rstrip() + _folded("cut").replace("WITH valid AS", ", valid AS", 1) + "SELECT key, data FROM after"
+
+# Versions of a key begin and end in turn, so the n-th end belongs to the n-th beginning.
+OBJECT_HISTORY_SQL = _folded("store_changes") + """
+, begun AS (
+  SELECT key, seq, data, row_number() OVER (PARTITION BY key ORDER BY phase, seq) AS version
+  FROM flagged WHERE op = 'put' AND NOT present
+), ended AS (
+  SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq) AS version
+  FROM flagged WHERE op = 'remove' AND present
+)
+SELECT b.key, b.version, b.seq AS from_seq, e.seq AS to_seq, b.data
+FROM begun b LEFT JOIN ended e ON e.key = b.key AND e.version = b.version
+"""

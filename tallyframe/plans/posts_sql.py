@@ -92,3 +92,13 @@ FROM posts GROUP BY image_id, hour
 DAILY_IMPACT_SQL = PARSED_POSTS + """
 SELECT day, count(*) AS posts, CAST(sum(impact) AS BIGINT) AS impact FROM posts GROUP BY day
 """
+
+REPOST_HISTORY_SQL = PARSED_POSTS + """
+SELECT image_id, unixtime, community, impact,
+       count(*) OVER earlier AS earlier_posts,
+       CAST(coalesce(sum(impact) OVER earlier, 0) AS BIGINT) AS earlier_impact,
+       max(unixtime) OVER earlier AS previous_unixtime,
+       unixtime = min(unixtime) OVER (PARTITION BY image_id, community) AS new_community
+FROM posts
+WINDOW earlier AS (PARTITION BY image_id ORDER BY unixtime GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

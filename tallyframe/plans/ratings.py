@@ -74,6 +74,13 @@ def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
 
 
+def movie_rating_report(histogram: DataFrame) -> DataFrame:
+    """``(line_no, line)``: ``"(<movie>,<rating>) <n>"`` by movie, then rating."""
+    numbered = with_position(histogram, [F.col("movie_id").asc(), F.col("rating").asc()], "line_no")
+    line = F.concat(F.lit("("), "movie_id", F.lit(","), F.col("rating").cast("string"), F.lit(") "), F.col("n").cast("string"))
+    return numbered.select("line_no", line.alias("line"))
+
+
 def movie_rating_members(accepted: DataFrame) -> DataFrame:
     """``(movie_id, rating, customers, size)``: who gave each written rating to each movie."""
     members = members_by(accepted, GROUP, "customer_id", "customers", "size")
@@ -204,6 +211,11 @@ def movie_rating_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
     return movie_rating_histogram(read_ratings(_lines(spark, folder)))
 
 
+def movie_rating_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    report = movie_rating_report(movie_rating_histogram(read_ratings(_lines(spark, folder))))
+    return written_report(spark, "movie_rating_report", report)
+
+
 def movie_rating_members_query(spark: SparkSession, folder: str) -> DataFrame:
     return movie_rating_members(accepted_ratings(_lines(spark, folder)))
 

@@ -100,3 +100,41 @@ CUSTOMER_TOP_NEIGHBOURS_SQL = EDGES + """
 )
 SELECT c AS customer_id, CAST(rank AS INTEGER) AS rank, n AS neighbour_id, weight FROM ranked WHERE rank <= 10
 """
+
+MOVIE_RATING_REPORT_SQL = PARSED_RATINGS + """
+, histogram AS (SELECT movie_id, rating, count(*) AS n FROM ratings GROUP BY movie_id, rating)
+SELECT row_number() OVER (ORDER BY movie_id, rating) AS line_no,
+       '(' || movie_id || ',' || CAST(rating AS VARCHAR) || ') ' || CAST(n AS VARCHAR) AS line
+FROM histogram
+"""
+
+SIMILARITY = PARSED_RATINGS + """
+, labels AS (
+  SELECT movie_id, customer_id, CAST(sum(rating) AS DOUBLE) / count(*) AS label FROM ratings GROUP BY movie_id, customer_id
+), similarity AS (
+  SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS customers,
+         CASE WHEN min(a.label) < max(a.label) AND min(b.label) < max(b.label) THEN corr(a.label, b.label) END AS correlation
+  FROM labels a JOIN labels b ON a.customer_id = b.customer_id AND a.movie_id < b.movie_id
+  GROUP BY 1, 2 HAVING count(*) >= 20
+)
+"""
+
+MOVIE_SIMILARITY_SQL = SIMILARITY + "SELECT movie_a, movie_b, customers, correlation FROM similarity"
+
+MOVIE_RECOMMENDATIONS_SQL = SIMILARITY + """
+, means AS (SELECT movie_id, avg(label) AS mean FROM labels GROUP BY movie_id)
+, directed AS (
+  SELECT movie_a AS l, movie_b AS m, correlation AS s FROM similarity WHERE abs(correlation) > 1e-9
+  UNION ALL SELECT movie_b, movie_a, correlation FROM similarity WHERE abs(correlation) > 1e-9
+), predictions AS (
+  SELECT r.customer_id, x.m AS movie_id,
+         any_value(own.mean) + sum(x.s * (r.label - other.mean)) / sum(abs(x.s)) AS predicted
+  FROM labels r JOIN directed x ON x.l = r.movie_id
+  JOIN means other ON other.movie_id = x.l JOIN means own ON own.movie_id = x.m
+  WHERE NOT EXISTS (SELECT 1 FROM labels k WHERE k.customer_id = r.customer_id AND k.movie_id = x.m)
+  GROUP BY r.customer_id, x.m
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY round(predicted, 9) DESC, movie_id) AS rank FROM predictions
+)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, movie_id, predicted FROM ranked WHERE rank <= 10
+"""
