@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyframe.operators.ordering import with_position
 
 
 def write_lines(report: DataFrame, path: str, line_column: str = "line") -> None:
@@ -13,3 +16,14 @@ def write_lines(report: DataFrame, path: str, line_column: str = "line") -> None
     through the driver.
     """
     report.select(line_column).write.mode("overwrite").text(path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)`` of a report that :func:`write_lines` wrote, numbered from 1 through all its files."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    return with_position(lines, [F.col("_file"), F.col("_start"), F.col("_at")], "line_no").select("line_no", "line")
