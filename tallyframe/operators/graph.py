@@ -144,9 +144,9 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and every neighbour not larger than u to the minimum of those."""
-    both = _neighbourhood(e).filter(F.col("v") <= F.col("u"))
-    mins = both.groupBy("u").agg(F.min("v").alias("m"))
-    linked = both.join(mins, "u").select(F.col("v").alias("x"), "m")
+    both = _neighbourhood(e).filter(F.col("v") <= F.col("u")).withColumn("_salt", salt("v"))
+    mins = both.groupBy("u").agg(F.min("v").alias("m"), F.collect_set("_salt").alias("_salt"))
+    linked = both.join(mins.withColumn("_salt", F.explode("_salt")), ["u", "_salt"]).select(F.col("v").alias("x"), "m")
     selfs = mins.select(F.col("u").alias("x"), "m")
     out = linked.unionByName(selfs).filter(F.col("x") != F.col("m"))
     return out.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct()

@@ -54,9 +54,10 @@ def _first_request_status(requests: DataFrame, objects: DataFrame, success_when_
 def put_if_absent(objects: DataFrame, changes: DataFrame) -> DataFrame:
     """Insert every incoming put whose key is absent; the lowest seq wins; nothing is overwritten."""
     puts = changes.filter((F.col("op") == "put") & F.col("key").isNotNull() & F.col("data").isNotNull())
-    firsts = puts.groupBy("key").agg(F.min_by("data", "seq").alias("data"))
-    added = firsts.join(objects.select("key"), "key", "left_anti")
-    return objects.select("key", "data").unionByName(added)
+    # Only keys and sequence numbers are aggregated; the winners' payloads are joined in.
+    firsts = puts.groupBy("key").agg(F.min("seq").alias("seq")).join(objects.select("key"), "key", "left_anti")
+    added = puts.select("seq", "data").join(firsts, "seq")
+    return objects.select("key", "data").unionByName(added.select("key", "data"))
 
 
 def put_if_absent_results(objects: DataFrame, changes: DataFrame) -> DataFrame:

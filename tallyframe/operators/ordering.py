@@ -15,11 +15,6 @@ def order_by_value(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(F.col(value).desc(), *[F.col(k).asc() for k in keys])
 
 
-def order_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending on the key."""
-    return df.orderBy(*keys)
-
-
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``rank``.
 

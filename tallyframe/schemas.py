@@ -36,8 +36,6 @@ OBJECTS = _struct(("key", StringType()), ("data", BinaryType()))
 
 CHANGES = _struct(("seq", LongType()), ("op", StringType()), ("key", StringType()), ("data", BinaryType()))
 
-MANIFEST = _struct(("key", StringType()), ("path", StringType()))
-
 REQUESTS = _struct(("request_id", LongType()), ("address", StringType()))
 
 RESPONSES = _struct(("request_id", LongType()), ("http_status", IntegerType()), ("body", StringType()))
@@ -59,8 +57,6 @@ BUSINESSES = _struct(
     ("lng", DoubleType()),
 )
 
-RESTAURANT = _struct(("name", StringType()), ("address", StringType()), ("rating", StringType()))
-
 TABLES = {
     "post_lines": LINES,
     "rating_lines": LINES,

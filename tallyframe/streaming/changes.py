@@ -72,8 +72,8 @@ def current_objects(spark: SparkSession, objects: DataFrame, root: str) -> DataF
     """The object table as of the last committed batch."""
     log = BatchLog(spark, f"{root.rstrip('/')}/log")
     states = log.read("state", _STATE)
-    latest = states.groupBy("key").agg(F.max_by(F.struct("present", "data"), "batch").alias("_s"))
-    changed = latest.filter(F.col("_s.present")).select("key", F.col("_s.data").alias("data"))
+    latest = states.groupBy("key").agg(F.max("batch").alias("batch"))
+    changed = states.filter("present").join(latest, ["key", "batch"]).select("key", "data")
     untouched = objects.select("key", "data").join(latest.select("key"), "key", "left_anti")
     return untouched.unionByName(changed)
 
@@ -82,5 +82,5 @@ def current_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The latest outcome of every streamed request, one row per seq."""
     log = BatchLog(spark, f"{root.rstrip('/')}/log")
     outcomes = log.read("outcomes", _OUTCOMES)
-    latest = outcomes.groupBy("seq").agg(F.max_by(F.struct("status", "returned"), "batch").alias("_o"))
-    return latest.select("seq", F.col("_o.status").alias("status"), F.col("_o.returned").alias("returned"))
+    latest = outcomes.groupBy("seq").agg(F.max("batch").alias("batch"))
+    return outcomes.join(latest, ["seq", "batch"]).select("seq", "status", "returned")
