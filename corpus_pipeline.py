@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of them and of the text they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
-    return bpe.token_digests(docs, bpe.read_merges(spark, ranks))
+    return bpe.tokens_and_digests(docs, bpe.read_merges(spark, ranks))
 
 
 STAGES = [
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids' digests of the documents in ``sf_dir`` that all stages keep."""
+    """The token ids, and digests of them, of the documents in ``sf_dir`` that all stages keep."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name.replace(" ", "-"))

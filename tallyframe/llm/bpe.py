@@ -302,10 +302,11 @@ def decode(docs: DataFrame, merges: Merges, ids: str = "ids", decoded: str = "de
     return _with_columns(docs, {decoded: BinaryType()}, None, lambda: lambda batch: [decode_ids(shared.value, batch.column(ids))])
 
 
-def token_digests(docs: DataFrame, merges: Merges) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of texts encoded and decoded again."""
+def tokens_and_digests(docs: DataFrame, merges: Merges) -> DataFrame:
+    """``(doc_id, ids, n_tokens, ids_sha256, decoded_sha256)`` of texts encoded and decoded again."""
     return encode(docs.select("doc_id", "text"), merges, decoded="decoded").select(
         "doc_id",
+        "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -315,4 +316,4 @@ def token_digests(docs: DataFrame, merges: Merges) -> DataFrame:
 def tokenize_documents_query(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return token_digests(read(spark, folder, "documents"), read_merges(spark, ranks))
+    return tokens_and_digests(read(spark, folder, "documents"), read_merges(spark, ranks)).drop("ids")

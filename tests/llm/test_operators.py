@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import bpe, exact, language, mixing, neighbours, quality, repeats, scoring, sharding, simhash
 from tests.conftest import rows
 
@@ -118,6 +119,12 @@ def test_bpe_equals_tiktoken_and_decodes(docs, texts, merges):
         assert bytes(got[i].decoded) == (t or "").encode()
 
 
+def test_pipeline_ends_in_token_ids(spark, docs, merges):
+    got = corpus_pipeline.tokenize(spark, docs, "")
+    assert rows(got.select("doc_id", "ids")) == rows(bpe.encode(docs, merges).select("doc_id", "ids"))
+    assert got.filter(F.size("ids") != F.col("n_tokens")).count() == 0
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen = Counter()
     raw = {i: (t or "").encode() for i, t in texts.items()}
