@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +27,21 @@ BUCKET_BYTES = 16 << 20
 def pack(docs: DataFrame, text: str, others: list[Column], size: int) -> DataFrame:
     """``(chunk, payload)``: about ``size`` bytes of texts and the columns ``others`` of their rows.
 
-    The chunk's number is drawn from what it holds.  It must stay the same in every round of
-    questions, so ``docs`` must give the same rows in the same order each time, as files do;
-    otherwise answers go missing and the job fails rather than mix texts up.
+    The chunk's number is drawn from its place and from what it holds, so that equal chunks
+    differ.  It must stay the same in every round of questions, so ``docs`` must give the same
+    rows in the same order each time, as files do; otherwise answers go missing and the job
+    fails rather than mix texts up.
     """
 
     width = len(others)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", size):
+        partition = TaskContext.get().partitionId()
+        for place, batch in enumerate(chunks(batches, "text", size)):
             data, ends = byte_view(binary(batch.column("text")))
             rest = [batch.column(i).to_pylist() for i in range(width)]
             content = pickle.dumps((rest, data.tobytes(), ends), 5)
-            name = int.from_bytes(hashlib.sha256(content).digest()[:8], "big", signed=True)
+            name = int.from_bytes(hashlib.sha256(b"%d %d " % (partition, place) + content).digest()[:8], "big", signed=True)
             yield pa.record_batch([pa.array([name]), pa.array([zstandard.compress(content, 3)])], names=["chunk", "payload"])
 
     rows = docs.select(*[c.alias(f"c{i}") for i, c in enumerate(others)], F.col(text).alias("text"))

@@ -140,6 +140,14 @@ def test_repeats_equal_brute_force(docs, texts):
         assert sum(s.stop - s.start for s in got[i].spans) == sum(gone)
 
 
+def test_passages_of_a_file_read_twice_go_everywhere(spark):
+    passage = words("passage", 60)[:250]
+    frame = lambda i, text: spark.createDataFrame([(i, text)], "doc_id bigint, text string")
+    file = frame(1, f"{words('before', 100)} {passage} {words('behind', 100)}")
+    got = repeats.without_repeats(file.unionByName(file).unionByName(frame(2, f"START {passage} END")))
+    assert rows(got.select("doc_id", "kept")) == [(1, b""), (1, b""), (2, b"STARTEND")]
+
+
 def test_difference_cover_reaches_every_remainder():
     assert {(a - b) % repeats.MODULUS for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.MODULUS))
 
@@ -224,6 +232,16 @@ def test_scores_count_words_and_read_windows_alike(docs, texts, merges):
     assert got[50].score == pytest.approx(got[52].score, rel=1e-5)  # equal texts, other neighbours
 
 
+def test_a_table_read_twice_is_counted_twice(docs, merges):
+    held = F.col("doc_id") % 4 == 0
+    once = {r.doc_id: r for r in scoring.score_texts(docs, merges, held).collect()}
+    twice = scoring.score_texts(docs.unionByName(docs), merges, held).collect()
+    assert sorted(r.doc_id for r in twice) == sorted([*once, *once])
+    for r in twice:
+        assert (r.n_tokens, r.n_known) == (once[r.doc_id].n_tokens, once[r.doc_id].n_known)
+        assert r.train_tokens == 2 * once[r.doc_id].train_tokens
+
+
 def test_empty_tables_give_empty_results(docs, merges):
     none = docs.limit(0)
     for result in (exact.text_groups(none), exact.distinct_texts(none), simhash.near_duplicate_groups(none),
