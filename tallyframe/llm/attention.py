@@ -19,32 +19,45 @@ import numpy as np
 BLOCK = 16
 WIDTH, HIDDEN = 24, 48
 SINGLES, CLUSTERS = 88, 39
+#: Columns of neighbour counts: 512 frequent tokens and all others, on either side; and what they shrink to.
+BESIDE, POINT = 2 * 513, 48
 
 
-def token_classes(tokens: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token id, and the log of its share in that class, from a sample of running text."""
-    counts = np.bincount(tokens, minlength=vocabulary)
-    order = np.argsort(-counts, kind="stable")
-    seen = order[: np.count_nonzero(counts)]
-    classes = np.full(vocabulary, SINGLES + CLUSTERS)
+def by_frequency(counts: np.ndarray) -> np.ndarray:
+    """The token ids that occur, most frequent first."""
+    return np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+
+
+def neighbours(tokens: np.ndarray, seen: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often tokens without a class of their own stand behind and before each of the most frequent ones.
+
+    Counts come with their cells, token id * BESIDE + column; ``seen`` is in order of frequency.
+    """
+    rank = np.full(vocabulary, 512)
+    rank[seen[:512]] = np.arange(min(512, len(seen)))
+    shared = np.ones(vocabulary, bool)
+    shared[seen[:SINGLES]] = False
+    cells = [own[shared[own]] * BESIDE + rank[other[shared[own]]] + shift
+             for own, other, shift in ((tokens[1:], tokens[:-1], 0), (tokens[:-1], tokens[1:], BESIDE // 2))]
+    return np.unique(np.concatenate(cells), return_counts=True)
+
+
+def likeness(beside: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A point for each row of neighbour counts, near those of like rows; ``columns`` are the sums over all tokens."""
+    # Neighbours count as far as they are unlike chance.
+    expected = beside.sum(1, keepdims=True) * columns / columns.sum()
+    points = np.log1p(beside / (expected + 0.5)) @ np.random.default_rng(2).normal(size=(BESIDE, POINT))
+    return (points / (np.sqrt((points**2).sum(1, keepdims=True)) + 1e-9)).astype(np.float32)
+
+
+def token_classes(counts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each token id, and the log of its share in that class, from its count and its point."""
+    seen = by_frequency(counts)
+    classes = np.full(len(counts), SINGLES + CLUSTERS)
     classes[seen[:SINGLES]] = np.arange(min(SINGLES, len(seen)))
     rest = seen[SINGLES:]
     if len(rest):
-        # Neighbours before and behind among the most frequent tokens, as unlike chance as they are.
-        rank = np.full(vocabulary, 512)
-        rank[seen[:512]] = np.arange(min(512, len(seen)))
-        row = np.full(vocabulary, -1)
-        row[rest] = np.arange(len(rest))
-        beside = np.zeros((len(rest), 1026), np.float32)
-        for own, other, shift in ((tokens[1:], tokens[:-1], 0), (tokens[:-1], tokens[1:], 513)):
-            use = row[own] >= 0
-            at = row[own[use]] * 1026 + rank[other[use]] + shift
-            beside += np.bincount(at, minlength=beside.size).reshape(beside.shape)
-        expected = beside.sum(1, keepdims=True) * beside.sum(0) / beside.sum()
-        beside = np.log1p(beside / (expected + 0.5))
-        rng = np.random.default_rng(2)
-        points = beside @ rng.normal(size=(1026, 48)).astype(np.float32)
-        points /= np.sqrt((points**2).sum(1, keepdims=True)) + 1e-9
+        points = points[rest]
         centres = points[:CLUSTERS].copy()
         for _ in range(12):
             own = (points @ centres.T).argmax(1)
@@ -85,11 +98,11 @@ class Model:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def new(cls, tokens: np.ndarray, vocabulary: int) -> Model:
-        rng = np.random.default_rng(4)
+    def new(cls, counts: np.ndarray, points: np.ndarray) -> Model:
+        vocabulary, rng = len(counts), np.random.default_rng(4)
         draw = lambda *shape, size: rng.normal(0, size, shape).astype(np.float32)
-        classes, share = token_classes(tokens, vocabulary)
-        frequency = np.log(np.bincount(classes[tokens], minlength=SINGLES + CLUSTERS + 1) + 0.1)
+        classes, share = token_classes(counts, points)
+        frequency = np.log(np.bincount(classes, counts, SINGLES + CLUSTERS + 1) + 0.1)
         return cls(classes, share, {
             # What a token adds to the embedding of its class.
             "embed": np.zeros((vocabulary, WIDTH), np.float32),
@@ -157,31 +170,61 @@ class Model:
         return g
 
 
-def train(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocabulary: int,
-          epochs: int = 1, rows: int = 64, rate: float = 1e-2) -> Model:
-    """Fit a model to sequences that begin with a token to start from; Adam with a falling rate."""
-    model = Model.new(tokens, vocabulary)
-    place, first = blocks(tokens, starts, lengths - 1)
-    rng, step, steps = np.random.default_rng(6), 0, epochs * -(-len(place) // rows)
-    m = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    s = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    for _ in range(epochs):
-        for start in rng.permutation(np.arange(0, len(place), rows)):
+class Trainer:
+    """Fits a copy of a model's weights to one run of sequences after another, with Adam."""
+
+    def __init__(self, model: Model, rate: float):
+        self._start, self._rate, self._steps = model.weights, rate, 0
+        self.model = Model(model.classes, model.share, {k: v.copy() for k, v in model.weights.items()})
+        self._m = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self._s = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        #: Steps that changed each token's embedding.
+        self._met = np.zeros(len(model.classes), np.float32)
+
+    def read(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int = 64) -> None:
+        """One pass over sequences that begin with a token to start from."""
+        model, m, s = self.model, self._m, self._s
+        place, first = blocks(tokens, starts, lengths - 1)
+        for start in np.random.default_rng(6).permutation(np.arange(0, len(place), rows)):
             at, new = place[start : start + rows], first[start : start + rows].copy()
             new[0] = True
             real = at >= 0
             g = model.gradients(tokens[np.maximum(at, 0)], tokens[np.maximum(at, 0) + 1], new, real)
-            step += 1
-            pace = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
+            self._steps += 1
+            pace = self._rate * min(1, self._steps / 50)
             ids, slopes = g.pop("embed")
             g["group"] = np.zeros_like(model.weights["group"])
             np.add.at(g["group"], model.classes[ids], slopes)
             touched, where = np.unique(ids, return_inverse=True)
+            self._met[touched] += 1
             summed = np.zeros((len(touched), WIDTH), np.float32)
             np.add.at(summed, where, slopes)
             for name, slope, part in [("embed", summed, touched), *((k, v, ...) for k, v in g.items())]:
                 m[name][part] = 0.9 * m[name][part] + 0.1 * slope
                 s[name][part] = 0.99 * s[name][part] + 0.01 * slope * slope
                 model.weights[name][part] -= pace * m[name][part] / (np.sqrt(s[name][part]) + 1e-7)
-    model.weights["embed"] += model.weights.pop("group")[model.classes]
-    return model
+
+    def changes(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """What was added to the weights, times the steps behind it, and those steps; both can be summed over trainers."""
+        found = {}
+        for name, now in self.model.weights.items():
+            steps = self._met[:, None] if name == "embed" else np.float32(self._steps)
+            found[name] = ((now - self._start[name]) * steps, steps)
+        return found
+
+
+def add_changes(a: dict, b: dict) -> dict:
+    return {k: (a[k][0] + b[k][0], a[k][1] + b[k][1]) for k in a}
+
+
+def averaged(model: Model, changes: dict) -> Model:
+    """The model with the mean of all trainers' changes; each token's embedding moves by those that met it."""
+    return Model(model.classes, model.share, {
+        k: v + changes[k][0] / np.maximum(1, changes[k][1]) for k, v in model.weights.items()})
+
+
+def finished(model: Model) -> Model:
+    """The model with the embeddings of classes added to those of their tokens."""
+    weights = dict(model.weights)
+    weights["embed"] = weights["embed"] + weights.pop("group")[model.classes]
+    return Model(model.classes, model.share, weights)

@@ -5,7 +5,8 @@ each word the probability of its subwords, after all that stands before it in it
 That is mixed with the word's share of the training corpus, counted over all of it.  The
 result can be held against a plain count model, which is returned beside it.
 
-The model is fitted to a bounded sample of the training documents; word counts cover them all.
+The model and the word counts cover all training documents.  Tasks fit the model's weights to
+their own documents, and the weights are averaged between rounds.
 Words are looked up by 64-bit hashes in buckets (see ``chunked``), so a vocabulary that
 grows with the corpus is never sent to every task.
 
@@ -22,16 +23,23 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import attention
 from tallyframe.llm.bpe import RANK_FILE, Merges, WordIds, encode_texts, read_merges
 from tallyframe.llm.chunked import bucket_count, bucket_cuts, from_planes, pack, to_planes, unpack
-from tallyframe.llm.common import in_fold, prefix_hash, ranges, read, save, share_below, span_hash
-
-#: Most training documents, about, that the attention model is fitted to.
-FIT_DOCS = 2_000
+from tallyframe.llm.common import binary, byte_view, chunks, in_fold, prefix_hash, ranges, read, save, span_hash
+
+#: Times that the weights of all tasks are averaged.  Each round reads its part of the training
+#: documents; a small corpus is read up to once a round, until FEW_TOKENS are reached.
+ROUNDS = 4
+FEW_TOKENS = 3_000_000
+#: Tokens, about, that a task reads in a round.
+TASK_TOKENS = 2_000_000
+#: Adam's step size at first; it falls from round to round.
+RATE = 1e-2
 #: Share of a word's probability that comes from its count.
 COUNTED = 0.25
 CHUNK_BYTES = 2 << 20
@@ -92,14 +100,81 @@ class Speller:
         return tokens, upto[:-1], kinds, bounds, upto[bounds]
 
 
-def fit_model(texts: list[bytes], merges: Merges, steps_tokens: int = 3_000_000) -> attention.Model:
-    """An attention model of whole texts; few texts are read up to four times."""
-    ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    tokens, _, _, _, edges = Speller(merges).sequences(Words(np.frombuffer(b"".join(texts), np.uint8), ends))
-    if not texts:
-        tokens, edges = np.full(2, len(merges.tokens)), np.array([0, 2])
-    epochs = int(np.clip(steps_tokens // len(tokens), 1, 4))
-    return attention.train(tokens, edges[:-1], np.diff(edges), len(merges.tokens) + 1, epochs)
+def fit_model(texts: DataFrame, merges: Merges) -> attention.Model:
+    """An attention model of all texts in the only column of ``texts``."""
+    spark, size = texts.sparkSession, len(merges.tokens) + 1
+    shared, kind = spark.sparkContext.broadcast(merges), np.min_scalar_type(size)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(shared.value)
+        # Partitions begin with different rounds, so that short ones fill them all.
+        for turn, batch in enumerate(chunks(batches, "text", CHUNK_BYTES), TaskContext.get().partitionId()):
+            tokens, _, _, _, edges = speller.sequences(Words(*byte_view(binary(batch.column("text")))))
+            yield pa.record_batch(
+                [pa.array([turn % ROUNDS]), pa.array([tokens.astype(kind).tobytes()]), pa.array([edges.astype(np.int64).tobytes()])],
+                names=["turn", "tokens", "edges"])
+
+    spelled = save(texts.toDF("text").mapInArrow(spell, "turn bigint, tokens binary, edges binary"), "training-tokens")
+
+    def summed(count) -> DataFrame:
+        def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for f in frames:
+                for tokens in f["tokens"]:
+                    cells, n = count(np.frombuffer(tokens, kind).astype(np.int64))
+                    yield pd.DataFrame({"cell": cells, "n": n})
+
+        return spelled.select("tokens").mapInPandas(work, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+
+    counts = np.zeros(size, np.int64)
+    for token, n in summed(lambda tokens: np.unique(tokens, return_counts=True)).collect():
+        counts[token] = n
+    seen = attention.by_frequency(counts)
+    cells = save(summed(lambda tokens: attention.neighbours(tokens, seen, size)), "token-neighbours")
+    columns = np.zeros(attention.BESIDE)
+    for column, n in cells.groupBy(F.col("cell") % attention.BESIDE).agg(F.sum("n")).collect():
+        columns[column] = n
+
+    def place(f: pd.DataFrame) -> pd.DataFrame:
+        token, column = np.divmod(f["cell"].to_numpy(), attention.BESIDE)
+        tokens, row = np.unique(token, return_inverse=True)
+        beside = np.zeros((len(tokens), attention.BESIDE), np.float32)
+        beside[row, column] = f["n"]
+        return pd.DataFrame({"token": tokens, "point": [p.tobytes() for p in attention.likeness(beside, columns)]})
+
+    # The vocabulary bounds a group: a 64th part of the tokens, each with its columns.
+    parts = cells.groupBy((F.floor(F.col("cell") / attention.BESIDE) % 64).alias("part"))
+    points = np.zeros((size, attention.POINT), np.float32)
+    for token, point in parts.applyInPandas(place, "token bigint, point binary").collect():
+        points[token] = np.frombuffer(point, np.float32)
+    model = attention.Model.new(counts, points)
+    total = int(counts.sum())
+    if not total:
+        return attention.finished(model)
+
+    def learn(trainer: attention.Trainer, row: Row) -> None:
+        edges = np.frombuffer(row.edges, np.int64)
+        trainer.read(np.frombuffer(row.tokens, kind).astype(np.int64), edges[:-1], np.diff(edges))
+
+    # Weights that start alike and have learned a little stay close enough to be averaged.
+    trainer = attention.Trainer(model, RATE)
+    learn(trainer, spelled.first())
+    model = trainer.model
+    epochs = int(np.clip(FEW_TOKENS // total, 1, ROUNDS))
+    tasks = 1 + total * epochs // (ROUNDS * TASK_TOKENS)
+    for done in range(ROUNDS):
+        now = spark.sparkContext.broadcast(model)
+        rate = RATE * (1 - 0.95 * (done + 1) / ROUNDS)
+
+        def fit(rows: Iterator[Row]) -> Iterator[dict]:
+            trainer = attention.Trainer(now.value, rate)
+            for row in rows:
+                learn(trainer, row)
+            yield trainer.changes()
+
+        turn = spelled.filter((F.col("turn") + done) % ROUNDS < epochs).coalesce(tasks)
+        if turn.rdd.getNumPartitions():
+            model = attention.averaged(model, turn.rdd.mapPartitions(fit).treeReduce(attention.add_changes))
+    return attention.finished(model)
 
 
 def token_scores(model: attention.Model, tokens: np.ndarray, edges: np.ndarray, rows: int = 128) -> np.ndarray:
@@ -138,9 +213,7 @@ def score_texts(docs: DataFrame, merges: Merges, held_out: Column, text: str = "
     packed = pack(docs, text, [F.col(key), held_out], CHUNK_BYTES)
     training = docs.filter(~held_out)
     train_docs = training.count()
-    chosen = training.filter(share_below(F.coalesce(F.xxhash64(key), F.lit(0)), FIT_DOCS / max(1, train_docs)))
-    sample = sorted(bytes(r[0]) for r in chosen.select(F.coalesce(F.col(text), F.lit("")).cast("binary")).toLocalIterator())
-    model = fit_model(sample, merges)
+    model = fit_model(training.select(text), merges)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:

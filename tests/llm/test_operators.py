@@ -242,6 +242,16 @@ def test_a_table_read_twice_is_counted_twice(docs, merges):
         assert r.train_tokens == 2 * once[r.doc_id].train_tokens
 
 
+def test_model_knows_the_tokens_of_all_documents(spark, merges):
+    """A rare word of one document among many gets more than the chance of an unseen one."""
+    rare = ["zebra", "piano", "engine", "castle", "violin", "orange", "doctor", "winter"]
+    data = [(i, f"we saw the {rare[i // 1000]}" if i % 1000 == 7 else f"we saw the {words(i % 50, 2)}") for i in range(8000)]
+    model = scoring.fit_model(spark.createDataFrame(data, "doc_id bigint, text string").select("text"), merges)
+    ids = [merges.tokens.index(b" " + w.encode()) for w in rare]
+    unseen = merges.tokens.index(b" mountain")
+    assert all(model.classes[i] != model.classes[unseen] for i in ids)
+
+
 def test_empty_tables_give_empty_results(docs, merges):
     none = docs.limit(0)
     for result in (exact.text_groups(none), exact.distinct_texts(none), simhash.near_duplicate_groups(none),
