@@ -160,7 +160,7 @@ def apply_change_log(objects: DataFrame, changes: DataFrame, chunk_width: int =
     return ChangeLog(state, outcomes, put_data)
 
 
-def _payloads(keyed: DataFrame, objects: DataFrame, put_data: DataFrame, out: str) -> DataFrame:
+def with_payloads(keyed: DataFrame, objects: DataFrame, put_data: DataFrame, out: str) -> DataFrame:
     """Attach the payload named by ``v`` (a put seq or ``STORED``) to each row of ``keyed``."""
     from_store = keyed.filter(F.col("v") == STORED).join(objects.select("key", F.col("data").alias(out)), "key")
     puts = put_data.select(F.col("seq").alias("_pseq"), F.col("data").alias(out))
@@ -172,14 +172,14 @@ def apply_changes(objects: DataFrame, changes: DataFrame, chunk_width: int = DEF
     """The object table after the log: each present key with the payload of its first put since its last remove."""
     log = apply_change_log(objects, changes, chunk_width)
     present = log.state.filter(F.col("v").isNotNull())
-    return _payloads(present, objects, log.put_data, "data").select("key", "data")
+    return with_payloads(present, objects, log.put_data, "data").select("key", "data")
 
 
 def change_outcomes(objects: DataFrame, changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
     """``(seq, status, returned)`` for every change row; invalid rows get null status."""
     log = apply_change_log(objects, changes, chunk_width)
     hits = log.outcomes.filter((F.col("op") == "get") & (F.col("status") == 0)).select("seq", "key", "v")
-    returned = _payloads(hits, objects, log.put_data, "returned").select("seq", "returned")
+    returned = with_payloads(hits, objects, log.put_data, "returned").select("seq", "returned")
     statuses = log.outcomes.select("seq", "status")
     return (
         changes.select("seq")
@@ -205,7 +205,7 @@ def object_history(objects: DataFrame, changes: DataFrame, chunk_width: int = DE
     versions = numbered.join(ended, ["key", "v"], "left").select(
         "key", "v", (F.col("n_before") + 1).alias("version"), F.when(F.col("v") != STORED, F.col("v")).alias("from_seq"), "to_seq"
     )
-    return _payloads(versions, objects, log.put_data, "data").select("key", "version", "from_seq", "to_seq", "data")
+    return with_payloads(versions, objects, log.put_data, "data").select("key", "version", "from_seq", "to_seq", "data")
 
 
 def list_keys(objects: DataFrame, changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The streaming jobs run over a folder of tables: each streams its input table to the end and returns the result."""
+"""The streaming jobs run over a folder of tables: each streams its input table to the end and returns the result.
+
+A stream keeps its progress and its log under ``root``; run again with the same one, it goes on
+with the files that have been added to its input table since.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.sources.tables import read_table, table_path
 from tallyframe.streaming.answers import restaurant_answers_stream
+from tallyframe.streaming.batchlog import BatchLog
 from tallyframe.streaming.changes import current_objects, current_outcomes, stream_changes
 from tallyframe.streaming.counts import (
     hour_impact_stream,
@@ -14,46 +19,65 @@ from tallyframe.streaming.counts import (
     photo_impact_stream,
     word_count_stream,
 )
+from tallyframe.streaming.files import serve_files, take_requests
 from tallyframe.streaming.graph import co_rating_graph_stream
+from tallyframe.workspace import fresh_folder
 
 
-def word_count_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_stream(spark, table_path(folder, "text_lines"))
+def word_count_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return word_count_stream(spark, table_path(folder, "text_lines"), root)
 
 
-def photo_impact_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    return photo_impact_stream(spark, table_path(folder, "post_lines"))
+def photo_impact_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return photo_impact_stream(spark, table_path(folder, "post_lines"), root)
 
 
-def hour_impact_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    return hour_impact_stream(spark, table_path(folder, "post_lines"))
+def hour_impact_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return hour_impact_stream(spark, table_path(folder, "post_lines"), root)
 
 
-def movie_average_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    return movie_average_stream(spark, table_path(folder, "rating_lines"))
+def movie_average_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return movie_average_stream(spark, table_path(folder, "rating_lines"), root)
 
 
-def co_rating_graph_stream_query(spark: SparkSession, folder: str) -> DataFrame:
-    edges = co_rating_graph_stream(spark, table_path(folder, "rating_lines"))
+def co_rating_graph_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    edges = co_rating_graph_stream(spark, table_path(folder, "rating_lines"), root)
     return edges.orderBy(F.col("weight").desc(), "customer_a", "customer_b")
 
 
-def restaurant_answers_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+def restaurant_answers_stream_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return restaurant_answers_stream(
         spark,
         table_path(folder, "address_requests"),
         read_table(spark, folder, "geocoder_responses"),
         read_table(spark, folder, "search_responses"),
+        root,
     )
 
 
-def stream_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+def stream_changes_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     objects = read_table(spark, folder, "store_objects")
-    root = stream_changes(spark, objects, table_path(folder, "store_changes"))
+    root = stream_changes(spark, objects, table_path(folder, "store_changes"), root)
     return current_objects(spark, objects, root)
 
 
-def stream_change_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
+def stream_change_outcomes_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    objects = read_table(spark, folder, "store_objects")
+    root = stream_changes(spark, objects, table_path(folder, "store_changes"), root)
+    return current_outcomes(spark, objects, root)
+
+
+def run_file_requests(spark: SparkSession, folder: str, root: str | None = None, settled: int | None = None) -> DataFrame:
+    """Take the requests of table ``file_requests`` and serve those below ``settled``, or all.
+
+    Writes the new object table to ``objects`` under ``root``, a new version on every run, and
+    returns ``(seq, status, size)``: what came of each request, with the size of the file a get wrote.
+    """
     objects = read_table(spark, folder, "store_objects")
-    root = stream_changes(spark, objects, table_path(folder, "store_changes"))
-    return current_outcomes(spark, root)
+    root = take_requests(spark, objects, table_path(folder, "file_requests"), root or fresh_folder(spark, "file-requests"), 1)
+    served = serve_files(spark, objects, root, settled)
+    versions = BatchLog(spark, f"{root}/objects")
+    version = versions.last() + 1
+    versions.write("versions", current_objects(spark, objects, root), version)
+    versions.commit(version)
+    return current_outcomes(spark, objects, root).select("seq", "status").join(served, "seq", "left")
