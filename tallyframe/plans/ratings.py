@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.aggregate import join_totals, members_by
 from tallyframe.operators.graph import connected_components, degree, group_pagerank, top_neighbours
 from tallyframe.operators.ordering import order_by_value, with_position
-from tallyframe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within
+from tallyframe.operators.pairs import pair_totals
 from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput, written_report
@@ -87,17 +87,14 @@ def movie_rating_members(accepted: DataFrame) -> DataFrame:
     return members.select("movie_id", F.col("rating_text").alias("rating"), "customers", "size")
 
 
-def co_rating_edges(accepted: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def co_rating_edges(accepted: DataFrame, buckets: int | None = None) -> DataFrame:
     """``(customer_a, customer_b, weight)`` unordered, customer_a <= customer_b, weight > 0."""
-    pairs = pairs_within(accepted, GROUP, "customer_id", block_size)
-    return pairs.groupBy(F.col("a").alias("customer_a"), F.col("b").alias("customer_b")).agg(
-        F.sum("n").alias("weight")
-    )
+    return pair_totals(accepted, GROUP, "customer_id", buckets).toDF("customer_a", "customer_b", "weight")
 
 
-def co_rating_graph(accepted: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def co_rating_graph(accepted: DataFrame) -> DataFrame:
     """The co-rating graph, heaviest edge first, then by customer_a, customer_b."""
-    return order_by_value(co_rating_edges(accepted, block_size), "weight", ["customer_a", "customer_b"])
+    return order_by_value(co_rating_edges(accepted), "weight", ["customer_a", "customer_b"])
 
 
 def _graph_order() -> list:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import connected_components, group_pagerank
+from tallyframe.operators.pairs import pair_totals, pairs_within
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans import ratings
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
@@ -51,8 +52,24 @@ def test_written_rating_text_separates_groups(spark):
 def test_blocked_pairs_equal_plain_pairs(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet"))
     plain = rows(ratings.co_rating_edges(accepted))
-    assert rows(ratings.co_rating_edges(accepted, block_size=3)) == plain
-    assert rows(ratings.co_rating_edges(accepted, block_size=1)) == plain
+    for buckets in (1, 7):
+        assert rows(ratings.co_rating_edges(accepted, buckets)) == plain
+    for block_size in (2048, 3, 1):
+        pairs = pairs_within(accepted, ratings.GROUP, "customer_id", block_size)
+        assert rows(pairs.groupBy("a", "b").agg(F.sum("n"))) == plain
+
+
+def test_pairs_are_summed_where_they_are_made(spark, data_dir):
+    accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.001/rating_lines.parquet"))
+    plan = ratings.co_rating_edges(accepted)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(_rights") < plan.index("Exchange") and "Join" not in plan
+
+
+def test_a_hot_group_spreads_over_all_tasks(spark):
+    members = spark.range(600).select(F.lit(1).alias("g"), F.col("id").alias("c"))
+    tasks = pair_totals(members, ["g"], "c").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 8 and sum(r["count"] for r in tasks) == 600 * 599 // 2
+    assert max(r["count"] for r in tasks) < 600 * 599 // 2 / 4
 
 
 def test_total_weight_law(spark, data_dir):
