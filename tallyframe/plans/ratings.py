@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.aggregate import join_totals, members_by
+from tallyframe.operators.aggregate import join_totals, members_by, totals_and_rejects
 from tallyframe.operators.graph import connected_components, degree, group_pagerank, top_neighbours
 from tallyframe.operators.ordering import order_by_value, with_position
 from tallyframe.operators.pairs import pair_totals
 from tallyframe.operators.recommend import predict_ratings
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput, written_report
-from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
+from tallyframe.sources.ratings import accepted_ratings, parse_ratings, rating_rejects, read_ratings
 from tallyframe.sources.tables import read_table
 
 GROUP = ["movie_id", "rating_text"]
@@ -53,14 +53,13 @@ def movie_average_report(ratings: DataFrame) -> DataFrame:
     Rounding works on the exact integers (sum, count), so 25/8 prints 3.13 and 201/200
     prints 1.01, which rounding the double mean can get wrong.
     """
-    return _average_lines(_numbered_averages(ratings))
+    totals = ratings.groupBy("movie_id").agg(F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c"))
+    return _average_lines(_numbered_averages(totals))
 
 
-def _numbered_averages(ratings: DataFrame) -> DataFrame:
-    """``(movie_id, s, c, avg_rating, line_no)`` in report order, saved once."""
-    totals = ratings.groupBy("movie_id").agg(
-        F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
-    ).withColumn("avg_rating", F.col("s").cast("double") / F.col("c"))
+def _numbered_averages(totals: DataFrame) -> DataFrame:
+    """``(movie_id, s, c, avg_rating, line_no)`` in report order, saved once, from sums ``s`` and counts ``c``."""
+    totals = totals.withColumn("avg_rating", F.col("s").cast("double") / F.col("c"))
     return with_position(totals, [F.col("avg_rating").desc(), F.col("movie_id").asc()], "line_no")
 
 
@@ -168,10 +167,12 @@ def run_movie_average(
 ) -> DataFrame:
     """Movie average job: quarantine, result table and two-decimal report; returns the table."""
     out = out or JobOutput(spark, name="movie-average")
-    lines = lines or _lines(spark, folder)
-    out.table("rating_rejects", rating_rejects(lines))
+    parsed = parse_ratings(lines or _lines(spark, folder))
+    sums = {"s": F.col("rating").cast("bigint"), "c": F.lit(1).cast("bigint")}
+    totals, rejects = totals_and_rejects(parsed, {"movie_id": F.col("movie_id")}, sums)
+    out.table("rating_rejects", rejects)
     # One saved, numbered ordering feeds both the table and the report.
-    numbered = _numbered_averages(read_ratings(lines))
+    numbered = _numbered_averages(totals)
     result = out.table("movie_average", numbered.select("movie_id", "avg_rating"))
     out.report("movie_average_report", _average_lines(numbered))
     return result
