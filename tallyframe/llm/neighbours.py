@@ -4,14 +4,15 @@ The tree is fitted to a bounded sample and then holds every vector in one of its
 query visits leaves best-bin-first: a priority queue always opens the branch or leaf whose
 centre is nearest.  How many leaves it visits is calibrated: for some queries the true
 neighbours are found by comparing them with all vectors, and visits widen until the
-wanted share of those would have been met.
+wanted share of those would have been met.  A query that has met too few vectors by then goes
+on.  The vectors of a leaf are compared with all queries that visit it in one matrix product.
 
 Equal vectors are searched as one.  Of each, only the smallest ids can be among the results,
 as ties go to them, so a vector that a third of all rows repeat costs no more than another.
 
 Defined cases: vectors that are null, zero, of another length than most, or that hold null
 or non-finite components take no part; a query with fewer candidates gets all of them; a
-repeated id counts once; an empty table gives an empty result.
+repeated id counts once; an empty table gives an empty result.  Other columns are not read.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ from tallyframe.llm.common import read, save, share_below
 
 #: Most vectors that the tree is fitted to.
 SAMPLE = 20_000
-#: Vectors that a leaf is meant to hold, and the most leaves of a tree.
-LEAF_ROWS, MOST_LEAVES = 256, 2_048
+#: Vectors that a leaf is meant to hold.  A tree has at most one leaf for each sampled vector.
+LEAF_ROWS = 256
 #: Queries whose true neighbours are looked up for calibration.
 CALIBRATE = 256
-#: Vectors of one leaf that one task compares at a time.
-PART_ROWS = 16_384
+#: Vectors of one leaf that one task compares, and queries that it compares with them at a time.
+PART_ROWS, QUERY_ROWS = 16_384, 256
 
 
 class Tree:
@@ -99,17 +100,24 @@ def usable(vector: Column, length: int) -> Column:
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each query the ``k`` nearest of ``rows``, ties to the smaller first id."""
     if not len(queries) or not len(rows):
-        return pd.DataFrame({"query": [], "score": [], "ids": [], "leaf": []})
+        return pd.DataFrame({"query": [], "score": [], "ids": [], "leaf": []}, dtype=object)
     q, v = _matrix(queries["vector"]), _matrix(rows["vector"])
-    v_size, first = np.sqrt((v * v).sum(1)), np.array([ids[0] for ids in rows["ids"]])
-    ids, leaf, found = rows["ids"].to_numpy(), rows["leaf"].to_numpy(), []
-    for name, one in zip(queries["query"].to_numpy(), q):
-        score = v @ one / (v_size * np.sqrt(one @ one))
-        least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-        near = np.nonzero(score >= least)[0]
-        near = near[np.lexsort((first[near], -score[near]))][:k]
-        found.append(pd.DataFrame({"query": name, "score": score[near], "ids": ids[near], "leaf": leaf[near]}))
-    return pd.concat(found)
+    q_size, v_size = np.sqrt((q * q).sum(1)), np.sqrt((v * v).sum(1))
+    first, found = np.array([ids[0] for ids in rows["ids"]]), []
+    for start in range(0, len(q), QUERY_ROWS):
+        some = slice(start, start + QUERY_ROWS)
+        score = q[some] @ v.T / (q_size[some, None] * v_size)
+        # All vectors as near as the k-th, so that ties can be told apart by id.
+        least = np.partition(score, -k, axis=1)[:, -k] if len(v) > k else np.full(len(score), -np.inf)
+        at, row = np.nonzero(score >= least[:, None])
+        near = score[at, row]
+        order = np.lexsort((first[row], -near, at))
+        at, row, near = at[order], row[order], near[order]
+        kept = np.arange(len(at)) - np.searchsorted(at, at) < k
+        found.append((at[kept] + start, row[kept], near[kept]))
+    at, row, near = (np.concatenate(parts) for parts in zip(*found))
+    return pd.DataFrame({"query": queries["query"].to_numpy()[at], "score": near,
+                         "ids": rows["ids"].to_numpy()[row], "leaf": rows["leaf"].to_numpy()[row]})
 
 
 _FOUND = "query bigint, score double, ids array<bigint>, leaf bigint"
@@ -138,7 +146,7 @@ def visits_needed(tree: Tree, index: DataFrame, queries: DataFrame, k: int, reca
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.97, vector: str = "embedding", key: str = "vec_id"
+    vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.94, vector: str = "embedding", key: str = "vec_id"
 ) -> DataFrame:
     """``(query_id, rank, key, score)``: the ``k`` nearest found for every row that ``is_query`` holds for."""
     spark = vectors.sparkSession
@@ -160,7 +168,7 @@ def nearest_neighbours(
     if not len(sample):
         return spark.createDataFrame([], empty)
     sample = sample.iloc[np.argsort([ids[0] for ids in sample["ids"]])]
-    tree = Tree(_unit(_matrix(sample["vector"])), min(MOST_LEAVES, max(1, total // LEAF_ROWS)))
+    tree = Tree(_unit(_matrix(sample["vector"])), max(1, total // LEAF_ROWS))
     shared = spark.sparkContext.broadcast(tree)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,20 +179,24 @@ def nearest_neighbours(
     asking = save(rows.filter("asks").select("id", "vector"), "vector-queries")
     queries = asking.groupBy("vector").agg(F.min("id").alias("query")).select("query", "vector")
     visits = visits_needed(tree, index, queries, k + 1, recall)
-    # One count for each leaf, of which there are at most MOST_LEAVES.
-    parts = {r["leaf"]: -(-r["count"] // PART_ROWS) for r in index.groupBy("leaf").count().collect()}
+    # One count for each leaf, of which there are no more than sampled vectors.
+    sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             found = []
             for i, v in enumerate(_unit(_matrix(f["vector"]))):
-                for _, leaf in zip(range(visits), shared.value.best_first(v)):
-                    found += [(i, leaf, part) for part in range(parts.get(leaf, 0))]
+                met = 0
+                for visited, leaf in enumerate(shared.value.best_first(v)):
+                    if visited >= visits and met > k:
+                        break
+                    met += sizes.get(leaf, 0)
+                    found += [(i, leaf, part) for part in range(-(-sizes.get(leaf, 0) // PART_ROWS))]
             at, leaf, part = np.array(found, np.int64).reshape(-1, 3).T
             yield f.iloc[at].assign(leaf=leaf, part=part)[["query", "vector", "leaf", "part"]]
 
-    count = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])[F.col("leaf")]
-    held = index.withColumn("part", F.pmod(F.xxhash64(F.col("ids")[0]), count))
+    counts = spark.createDataFrame([(leaf, -(-n // PART_ROWS)) for leaf, n in sizes.items()], "leaf bigint, parts bigint")
+    held = index.join(F.broadcast(counts), "leaf").withColumn("part", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("parts")))
     probes = queries.mapInPandas(probe, "query bigint, vector array<float>, leaf bigint, part bigint")
     found = held.groupBy("leaf", "part").cogroup(probes.groupBy("leaf", "part")).applyInPandas(
         lambda rows, asks: _nearest(asks, rows, k + 1), _FOUND)
