@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
-from tallyframe.llm.common import binary, byte_view, chunks, prefix_hash, ranges, read, span_hash
+from tallyframe.llm.common import DistinctWords, binary, byte_view, chunks, ranges, read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text that are encoded together.
@@ -246,15 +246,14 @@ def encode_texts(merges: Merges, texts: pa.Array, met: WordIds | None = None) ->
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     firsts = np.searchsorted(heads, ends[:-1])
     starts = heads[word_starts(points, firsts)] if len(points) else heads
-    length = np.append(starts[1:], len(data))[: len(starts)] - starts
-    names, example, kind = np.unique(
-        span_hash(prefix_hash(data), starts, starts + length), return_index=True, return_inverse=True)
+    words = DistinctWords(data, np.append(starts, len(data)))
 
     def encode(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = length[example[some]]
-        return replay(merges, data[ranges(starts[example[some]], sizes)], np.cumsum(sizes) - sizes)
+        letters, sizes = words.bytes_of(some)
+        return replay(merges, letters, np.cumsum(sizes) - sizes)
 
-    at, counts = met.find(names, encode)
+    at, counts = met.find(words.names, encode)
+    kind = words.kind
     every = met.ids[ranges(at[kind], counts[kind])]
     offsets = np.append(0, np.cumsum(counts[kind]))[np.searchsorted(starts, ends)]
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(every.astype(np.int32)))

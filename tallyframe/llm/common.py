@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +106,10 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans [start, end), equal for equal bytes wherever they stand."""
+    """64-bit hashes of the spans [start, end), equal for equal bytes wherever they stand.
+
+    Spans of a thousand bytes or more can be made that differ but share a hash.
+    """
     h = (sums[ends] - sums[starts]) * _powers(_UNBASE, len(sums))[starts]
     h ^= h >> np.uint64(32)
     return h * np.uint64(0x9E3779B97F4A7C15)
@@ -115,3 +119,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers start, start + 1, ... of every range, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+class DistinctWords:
+    """The distinct ones of words laid end to end; words are told apart by all their bytes.
+
+    ``names`` are 64-bit hashes, in order, by which other tasks know the words, and ``kind`` is
+    the place in ``names`` of each word.  ``ends`` are the n + 1 offsets of the words' bytes.
+    """
+
+    def __init__(self, data: np.ndarray, ends: np.ndarray):
+        laid = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+        coded = laid.dictionary_encode()
+        names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+        self._order = np.argsort(names)
+        place = np.empty(len(names), np.int64)
+        place[self._order] = np.arange(len(names))
+        self.names, self.kind = names[self._order], place[coded.indices.to_numpy()]
+        self._data, self._ends = byte_view(coded.dictionary)
+
+    def bytes_of(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some of the distinct words, end to end, and the size of each."""
+        start = self._ends[self._order[some]]
+        size = self._ends[self._order[some] + 1] - start
+        return self._data[ranges(start, size)], size

@@ -8,7 +8,8 @@ A text has the language whose prototype is nearest by cosine.
 
 Defined cases: a null text or one without a letter is ``und`` with score 0; without any
 labelled document every text is; ties go to the first language by name; repeated rows get
-equal results; other columns of the input play no part.
+equal results; an empty table gives an empty result; other columns of the input play no part.
+Texts are read whole; a very long one takes about 100 bytes of memory for each letter.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallyframe.llm.common import binary, byte_view, chunks, in_fold, read, shar
 
 UNKNOWN = "und"
 WIDTH = 512
+#: Counts of letter triples, and vectors bound for triples, that are held at a time.
+COUNTED, BOUND = 1 << 23, 4_096
 #: Most labelled documents for each language from which prototypes are learned.
 DOCS_PER_LANGUAGE = 2_000
 
@@ -48,6 +51,10 @@ def letter_vectors(points: np.ndarray, width: int) -> np.ndarray:
 
 def profiles(texts: pa.Array, width: int = WIDTH) -> np.ndarray:
     """One profile vector per text; all zero where there is no letter."""
+    # Texts times letters bound the table of counts, so a part of many short texts is small too.
+    half = len(texts) // 2
+    if half and len(texts) * byte_view(binary(texts))[1][-1] > COUNTED:
+        return np.concatenate([profiles(texts[:half], width), profiles(texts[half:], width)])
     data, ends = byte_view(binary(texts))
     texts = [data[a:b].tobytes().decode("utf-8", "replace").lower() for a, b in zip(ends, ends[1:])]
     points = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -60,11 +67,14 @@ def profiles(texts: pa.Array, width: int = WIDTH) -> np.ndarray:
     n = len(known)
     triple = (ids[middle] * n + ids[middle + 1]) * n + ids[middle + 2]
     kinds, triple = np.unique(triple, return_inverse=True)
-    vectors = letter_vectors(known, width)
-    first, second, third = kinds // (n * n), kinds // n % n, kinds % n
-    bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
-    counts = np.bincount(owner[middle] * len(kinds) + triple, minlength=len(texts) * len(kinds))
-    return counts.reshape(len(texts), len(kinds)).astype(np.float32) @ bound
+    counts = np.bincount(owner[middle] * len(kinds) + triple, minlength=len(texts) * len(kinds)).reshape(len(texts), len(kinds))
+    vectors, total = letter_vectors(known, width), np.zeros((len(texts), width), np.float32)
+    turned, twice = np.roll(vectors, 1, axis=1), np.roll(vectors, 2, axis=1)
+    for start in range(0, len(kinds), BOUND):
+        some = kinds[start : start + BOUND]
+        bound = twice[some // (n * n)] * turned[some // n % n] * vectors[some % n]
+        total += counts[:, start : start + BOUND].astype(np.float32) @ bound
+    return total
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import attention
 from tallyframe.llm.bpe import RANK_FILE, Merges, WordIds, encode_texts, read_merges
 from tallyframe.llm.chunked import bucket_count, bucket_cuts, from_planes, pack, to_planes, unpack
-from tallyframe.llm.common import binary, byte_view, chunks, in_fold, prefix_hash, ranges, read, save, span_hash
+from tallyframe.llm.common import DistinctWords, binary, byte_view, chunks, in_fold, ranges, read, save
 
 #: Times that the weights of all tasks are averaged.  Each round reads its part of the training
 #: documents; a small corpus is read up to once a round, until FEW_TOKENS are reached.
@@ -61,18 +61,17 @@ class Words:
         stops = letter[1:-1] & ~letter[2:]
         stops[heads[1:] - 1] = letter[1:-1][heads[1:] - 1]
         starts, stops = np.flatnonzero(starts), np.flatnonzero(stops) + 1
-        self.names, at, self.kind = np.unique(
-            span_hash(prefix_hash(data), starts, stops), return_index=True, return_inverse=True)
+        self._distinct = DistinctWords(data[letter[1:-1]], np.concatenate([[0], np.cumsum(stops - starts)]))
+        self.names, self.kind = self._distinct.names, self._distinct.kind
         #: Position in ``kind`` of each text's first word, and the end of the last one's.
         self.bounds = np.searchsorted(starts, ends)
-        self._data, self._starts, self._sizes = data, starts[at], (stops - starts)[at]
 
     def spelled(self, some: np.ndarray) -> pa.Array:
         """Some of the distinct words, each with a blank before it."""
-        starts, sizes = self._starts[some], self._sizes[some]
+        letters, sizes = self._distinct.bytes_of(some)
         ends = np.concatenate([[0], np.cumsum(sizes + 1)])
         text = np.full(ends[-1], 32, np.uint8)
-        text[ranges(ends[:-1] + 1, sizes)] = self._data[ranges(starts, sizes)]
+        text[ranges(ends[:-1] + 1, sizes)] = letters
         return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
 
 
