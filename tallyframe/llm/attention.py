@@ -2,7 +2,7 @@
 
 A token's class is predicted from the tokens before it: embeddings, one attention layer with
 a learned weight for each distance, and one hidden layer.  The token's share within its class
-completes its probability.  Classes hold tokens that stand beside the same neighbours, and
+completes its probability, of which a part comes from the token's share of the corpus.  Classes hold tokens that stand beside the same neighbours, and
 frequent tokens have one of their own; this keeps the output small.
 
 A sequence is cut into blocks.  The queries of a block see its own keys up to themselves and
@@ -12,13 +12,15 @@ tokens of context behind it where the sequence has so many.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 BLOCK = 16
 WIDTH, HIDDEN = 24, 48
 SINGLES, CLUSTERS = 88, 39
+#: Part of a token's probability that comes from its share of the corpus alone.
+COUNTED = 0.1
 #: Columns of neighbour counts: 512 frequent tokens and all others, on either side; and what they shrink to.
 BESIDE, POINT = 2 * 513, 48
 
@@ -95,6 +97,8 @@ _AHEAD = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)[None, :]  # di
 class Model:
     classes: np.ndarray
     share: np.ndarray
+    #: Natural log of each token's share of the corpus; of an even share if there is no corpus.
+    chance: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
@@ -102,8 +106,10 @@ class Model:
         vocabulary, rng = len(counts), np.random.default_rng(4)
         draw = lambda *shape, size: rng.normal(0, size, shape).astype(np.float32)
         classes, share = token_classes(counts, points)
+        with np.errstate(divide="ignore"):
+            chance = np.log(counts / counts.sum() if counts.any() else np.full(vocabulary, 1 / vocabulary)).astype(np.float32)
         frequency = np.log(np.bincount(classes, counts, SINGLES + CLUSTERS + 1) + 0.1)
-        return cls(classes, share, {
+        return cls(classes, share, chance, {
             # What a token adds to the embedding of its class.
             "embed": np.zeros((vocabulary, WIDTH), np.float32),
             "group": draw(SINGLES + CLUSTERS + 1, WIDTH, size=0.3),
@@ -142,7 +148,8 @@ class Model:
         chosen = logits[np.arange(len(flat)), self.classes[flat]]
         shift = logits.max(1) if logits.max() > 60 else np.float32(0)
         total = np.log(_exp(logits) @ np.ones(logits.shape[1], np.float32)) + shift
-        return (chosen - total + self.share[flat]).reshape(targets.shape)
+        attended = chosen - total + self.share[flat]
+        return np.logaddexp(attended + np.log(1 - COUNTED), self.chance[flat] + np.log(COUNTED)).reshape(targets.shape)
 
     def gradients(self, inputs, targets, first, counts) -> dict[str, np.ndarray]:
         """Slopes of the mean loss over the targets that ``counts`` marks."""
@@ -175,13 +182,13 @@ class Trainer:
 
     def __init__(self, model: Model, rate: float):
         self._start, self._rate, self._steps = model.weights, rate, 0
-        self.model = Model(model.classes, model.share, {k: v.copy() for k, v in model.weights.items()})
+        self.model = replace(model, weights={k: v.copy() for k, v in model.weights.items()})
         self._m = {k: np.zeros_like(v) for k, v in model.weights.items()}
         self._s = {k: np.zeros_like(v) for k, v in model.weights.items()}
         #: Steps that changed each token's embedding.
         self._met = np.zeros(len(model.classes), np.float32)
 
-    def read(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int = 64) -> None:
+    def read(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: int = 128) -> None:
         """One pass over sequences that begin with a token to start from."""
         model, m, s = self.model, self._m, self._s
         place, first = blocks(tokens, starts, lengths - 1)
@@ -219,7 +226,7 @@ def add_changes(a: dict, b: dict) -> dict:
 
 def averaged(model: Model, changes: dict) -> Model:
     """The model with the mean of all trainers' changes; each token's embedding moves by those that met it."""
-    return Model(model.classes, model.share, {
+    return replace(model, weights={
         k: v + changes[k][0] / np.maximum(1, changes[k][1]) for k, v in model.weights.items()})
 
 
@@ -227,4 +234,4 @@ def finished(model: Model) -> Model:
     """The model with the embeddings of classes added to those of their tokens."""
     weights = dict(model.weights)
     weights["embed"] = weights["embed"] + weights.pop("group")[model.classes]
-    return Model(model.classes, model.share, weights)
+    return replace(model, weights=weights)

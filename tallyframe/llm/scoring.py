@@ -1,9 +1,9 @@
 """Scoring texts with a causal self-attention language model over subword ids.
 
 Texts are read as words, letters A-Z in lower case, and an end.  The attention model gives
-each word the probability of its subwords, after all that stands before it in its window.
-That is mixed with the word's share of the training corpus, counted over all of it.  The
-result can be held against a plain count model, which is returned beside it.
+each subword its probability after all that stands before it in its window, mixed with its share
+of the training corpus; the probabilities of all subwords sum to 1 at every place.  The result
+can be held against a plain count model of whole words, which is returned beside it.
 
 The model and the word counts cover all training documents.  Tasks fit the model's weights to
 their own documents, and the weights are averaged between rounds.
@@ -32,17 +32,13 @@ from tallyframe.llm.bpe import RANK_FILE, Merges, WordIds, encode_texts, read_me
 from tallyframe.llm.chunked import bucket_count, bucket_cuts, from_planes, pack, to_planes, unpack
 from tallyframe.llm.common import DistinctWords, binary, byte_view, chunks, in_fold, ranges, read, save
 
-#: Times that the weights of all tasks are averaged.  Each round reads its part of the training
-#: documents; a small corpus is read up to once a round, until FEW_TOKENS are reached.
+#: Times that the weights of all tasks are averaged.  Each round reads its part of the training documents.
 ROUNDS = 4
-FEW_TOKENS = 3_000_000
 #: Tokens, about, that a task reads in a round.
 TASK_TOKENS = 2_000_000
 #: Adam's step size at first; it falls from round to round.
 RATE = 1e-2
-#: Share of a word's probability that comes from its count.
-COUNTED = 0.25
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -158,8 +154,7 @@ def fit_model(texts: DataFrame, merges: Merges) -> attention.Model:
     trainer = attention.Trainer(model, RATE)
     learn(trainer, spelled.first())
     model = trainer.model
-    epochs = int(np.clip(FEW_TOKENS // total, 1, ROUNDS))
-    tasks = 1 + total * epochs // (ROUNDS * TASK_TOKENS)
+    tasks = 1 + total // (ROUNDS * TASK_TOKENS)
     for done in range(ROUNDS):
         now = spark.sparkContext.broadcast(model)
         rate = RATE * (1 - 0.95 * (done + 1) / ROUNDS)
@@ -170,7 +165,7 @@ def fit_model(texts: DataFrame, merges: Merges) -> attention.Model:
                 learn(trainer, row)
             yield trainer.changes()
 
-        turn = spelled.filter((F.col("turn") + done) % ROUNDS < epochs).coalesce(tasks)
+        turn = spelled.filter(F.col("turn") == done).coalesce(tasks)
         if turn.rdd.getNumPartitions():
             model = attention.averaged(model, turn.rdd.mapPartitions(fit).treeReduce(attention.add_changes))
     return attention.finished(model)
@@ -246,10 +241,7 @@ def score_texts(docs: DataFrame, merges: Merges, held_out: Column, text: str = "
                 if len(count) != len(words.names) + 1:
                     raise RuntimeError("the documents changed between two readings")
                 tokens, at, kinds, bounds, edges = speller.sequences(words)
-                spelled = np.add.reduceat(token_scores(model, tokens, edges), at)
-                counts = count[kinds]
-                with np.errstate(divide="ignore"):
-                    mixed = np.logaddexp(spelled + np.log(1 - COUNTED), np.log(counts * (COUNTED / max(1, total))))
+                spelled, counts = np.add.reduceat(token_scores(model, tokens, edges), at), count[kinds]
                 # The frame before a text is given, not scored.
                 scored = np.ones(len(kinds), bool)
                 scored[bounds[:-1]] = False
@@ -258,7 +250,7 @@ def score_texts(docs: DataFrame, merges: Merges, held_out: Column, text: str = "
                 yield pd.DataFrame({
                     "key": pd.Series(keys, dtype=object), "held_out": held, "n_tokens": n, "n_known": per_text(counts > 0),
                     "train_tokens": total, "base_score": per_text(np.log10(counts + 1.0)) - n * np.log10(total + distinct + 1.0),
-                    "score": per_text(mixed) / np.log(10)})
+                    "score": per_text(spelled) / np.log(10)})
 
     answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("found"))
     kind = docs.select(key).schema[0].dataType.simpleString()
