@@ -154,10 +154,9 @@ class Model:
     def gradients(self, inputs, targets, first, counts) -> dict[str, np.ndarray]:
         """Slopes of the mean loss over the targets that ``counts`` marks."""
         w, f = self.weights, self.forward(inputs, first)
-        p = np.exp(f["logits"] - f["logits"].max(1, keepdims=True))
-        p /= p.sum(1, keepdims=True)
-        p[np.arange(len(p)), self.classes[targets.reshape(-1)]] -= 1
-        p *= (counts.reshape(-1, 1) / counts.sum()).astype(np.float32)
+        p, share = _exp(f["logits"]), (counts.reshape(-1) / counts.sum()).astype(np.float32)
+        p *= (share / (p @ np.ones(p.shape[1], np.float32)))[:, None]
+        p[np.arange(len(p)), self.classes[targets.reshape(-1)]] -= share
         g = {"out": f["hidden"].T @ p, "bias": p.sum(0)}
         back = (p @ w["out"].T) * (f["hidden"] > 0)
         g |= {"hidden": f["both"].T @ back, "shift": back.sum(0)}
@@ -165,7 +164,9 @@ class Model:
         dx, mixed = back[..., :WIDTH].copy(), back[..., WIDTH:]
         dv = f["attend"].transpose(0, 2, 1) @ mixed
         da = mixed @ f["v"].transpose(0, 2, 1)
-        ds = f["attend"] * (da - (da * f["attend"]).sum(2, keepdims=True))
+        # The mean of ``da`` under the attention is also the product of what came out and its slope.
+        da -= (f["both"].reshape(mixed.shape[0], BLOCK, -1)[..., WIDTH:] * mixed).sum(2, keepdims=True)
+        ds = np.multiply(da, f["attend"], out=da)
         g["distance"] = np.bincount(np.clip(_AHEAD, 0, None).ravel(), ds.sum(0).ravel() * (_AHEAD >= 0).ravel(), 2 * BLOCK).astype(np.float32)
         dq, dk = ds @ f["k"] / np.float32(np.sqrt(WIDTH)), ds.transpose(0, 2, 1) @ f["q"]
         # Keys and values of a row serve the row itself and the next one.
@@ -200,12 +201,14 @@ class Trainer:
             self._steps += 1
             pace = self._rate * min(1, self._steps / 50)
             ids, slopes = g.pop("embed")
-            g["group"] = np.zeros_like(model.weights["group"])
-            np.add.at(g["group"], model.classes[ids], slopes)
-            touched, where = np.unique(ids, return_inverse=True)
+            order = np.argsort(ids, kind="stable")
+            heads = np.flatnonzero(np.diff(ids[order], prepend=-1))
+            touched = ids[order[heads]]
             self._met[touched] += 1
-            summed = np.zeros((len(touched), WIDTH), np.float32)
-            np.add.at(summed, where, slopes)
+            summed = np.add.reduceat(slopes[order], heads)
+            # Sums over the tokens of each class, as a product with their memberships.
+            members = (model.classes[touched] == np.arange(SINGLES + CLUSTERS + 1)[:, None]).astype(np.float32)
+            g["group"] = members @ summed
             for name, slope, part in [("embed", summed, touched), *((k, v, ...) for k, v in g.items())]:
                 m[name][part] = 0.9 * m[name][part] + 0.1 * slope
                 s[name][part] = 0.99 * s[name][part] + 0.01 * slope * slope
