@@ -12,6 +12,9 @@ run with the same OUTPUT_FOLDER, which also keeps their progress.  ``file_reques
 arrive any more, so that only their files are written.  ``ingest_files`` reads ``files.parquet``
 (key, path).
 
+``create_object_table`` stores ``store_objects.parquet`` as a table in hash buckets, and
+``update_object_table`` applies ``store_changes.parquet`` to the table in OUTPUT_FOLDER.
+
 Each job writes its result table(s) as Parquet, plus its quarantine of bad lines
 and its text report where it has them, under OUTPUT_FOLDER.  Intermediate saved
 tables go to the session's ``spark.checkpoint.dir``, which on a cluster must be
@@ -47,6 +50,11 @@ JOBS = LINE_JOBS | {
     "restaurant_answers": restaurants.run_restaurant_answers,
     "restaurants_near": restaurants.run_restaurants_near,
 }
+#: Jobs on a table in hash buckets, which stays in the output folder.
+TABLE_JOBS = {
+    "create_object_table": objects.run_create_object_table,
+    "update_object_table": objects.run_update_object_table,
+}
 #: Jobs that go on where their last run stopped.
 STREAM_JOBS = {
     "word_count_stream": streams.word_count_stream_query,
@@ -62,7 +70,7 @@ STREAM_JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, *STREAM_JOBS, "export_files", "ingest_files"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *TABLE_JOBS, *STREAM_JOBS, "export_files", "ingest_files"]))
     parser.add_argument("input", help="folder holding the job's input tables as <name>.parquet")
     parser.add_argument("output", help="folder to write the job's outputs to")
     parser.add_argument("--text", action="store_true", help="input is a text file or a folder of text files")
@@ -75,6 +83,8 @@ def main(argv: list[str] | None = None) -> None:
         objects.run_export_files(spark, args.input, args.output)
     elif args.job == "ingest_files":
         JobOutput(spark, args.output).table("objects", ingest_files(spark.read.parquet(table_path(args.input, "files"))))
+    elif args.job in TABLE_JOBS:
+        TABLE_JOBS[args.job](spark, args.input, args.output)
     elif args.job in STREAM_JOBS:
         options = {"settled": args.settled} if args.job == "file_requests_stream" else {}
         result = STREAM_JOBS[args.job](spark, args.input, f"{args.output.rstrip('/')}/progress", **options)

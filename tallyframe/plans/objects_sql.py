@@ -92,6 +92,13 @@ SELECT o.key, CASE WHEN a.key IS NULL THEN 'missing' WHEN a.data = o.data THEN '
 FROM store_objects o LEFT JOIN after a ON a.key = o.key
 """
 
+CHANGED_OBJECTS_SQL = _folded("store_changes") + """
+SELECT coalesce(o.key, a.key) AS key,
+       CASE WHEN o.key IS NULL THEN 'added' WHEN a.key IS NULL THEN 'removed' ELSE 'different' END AS verdict
+FROM store_objects o FULL JOIN after a ON a.key = o.key
+WHERE o.key IS NULL OR a.key IS NULL OR a.data <> o.data
+"""
+
 OBJECTS_AS_OF_SQL = """
 WITH ranked AS (
   SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS i, count(*) OVER () AS n FROM store_changes
