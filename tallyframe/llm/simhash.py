@@ -4,15 +4,18 @@ A fingerprint has one bit for each of 64 positions: set when over half of the te
 shingles hash to a number with that bit.  Fingerprints that differ in few bits link
 their documents, and linked documents form groups.
 
-Distinct fingerprints are dealt to shards by a vantage-point tree: each node splits them
-by their distance to one fingerprint.  By the triangle inequality, only those within
-``max_bits`` of the split can have a partner on the other side, so only they visit it.
-Each shard then splits its part further the same way and compares what is left bit by
-bit, which finds every pair exactly.
+Of two fingerprints that differ in few bits, one half differs in at most half as many.  So there
+are two vantage-point trees, one for each half, which deal all distinct fingerprints to shards:
+each node splits them by the distance of their halves to one half.  By the triangle inequality,
+only those as close to the split as halves may differ can have a partner on the other side, so only
+they visit it; for a half they are far fewer than for a whole fingerprint.  Each shard then splits
+its part further the same way and compares what is left bit by bit, which finds every pair exactly.
 
 Defined cases: a null text counts as empty; a text without words has fingerprint 0 and
-links like any other; a text shorter than a shingle is one shingle; rows without a key get
-the smallest key of their group; an empty table gives an empty result.
+links like any other; a text shorter than a shingle is one shingle; repeated rows are returned one
+by one and share a group; other columns are left alone, whatever their names.  Rows without a key get
+the smallest key of the group of their fingerprint, or null if only such rows have it; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,10 +33,12 @@ from tallyframe.llm.common import binary, pack, read, save, share_below, unpack
 from tallyframe.operators.graph import connected_components
 
 SEED = 42
-#: Most fingerprints from which the driver builds the tree that deals all of them to shards.
-SAMPLE = 20_000
+#: The bits of each half of a fingerprint.
+HALVES = np.array([0xFFFFFFFF << 32, 0xFFFFFFFF], np.uint64)
+#: Fingerprints from which the driver builds the trees that deal all of them to shards: for each shard, and at least.
+SHARD_SAMPLE, SAMPLE = 64, 20_000
 #: Fingerprints that a shard is meant to hold.
-SHARD = 16_384
+SHARD = 32_768
 #: Fingerprints that are compared directly.
 LEAF = 128
 
@@ -115,18 +120,25 @@ class ShardTree:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def near_links(keys: np.ndarray, prints: np.ndarray, home: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that join what lies within ``reach`` bits of each other, at most one for each row of a leaf."""
+def near_links(
+    keys: np.ndarray, prints: np.ndarray, home: np.ndarray, reach: int, half: np.uint64
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join what lies within ``reach`` bits of each other, and within ``reach // 2`` of them in ``half``.
+
+    There is at most one link for each row of a leaf.
+    """
     rng = np.random.default_rng(7)
+    halves = prints & half
     todo = [(np.arange(len(keys)), home)]
     while todo:
         rows, at_home = todo.pop()
         if not at_home.any() or len(rows) < 2:
             continue
         if at_home.sum() > LEAF:
-            for _ in range(4):
-                point, radius = _split(prints[rows[at_home]], rng)
-                sides = _sides(prints[rows], at_home, point, radius, reach)
+            # Many fingerprints may share a half; whole ones tell them apart.
+            for bits, width in ((halves, reach // 2),) * 4 + ((prints, reach),) * 4:
+                point, radius = _split(bits[rows[at_home]], rng)
+                sides = _sides(bits[rows], at_home, point, radius, width)
                 if max(stay.sum() for _, stay in sides) < at_home.sum():
                     break
             else:
@@ -170,25 +182,27 @@ def near_duplicate_groups(
     every = save(with_fingerprints(docs, shingle, text, key), "prints")
     distinct = save(every.groupBy("print").agg(F.min("key").alias("key")), "distinct-prints")
     count = distinct.count()
-    sample = distinct.filter(share_below(F.col("print"), SAMPLE / max(count, 1))).select("print").toPandas()
     depth = int(np.ceil(np.log2(max(1, count / SHARD))))
-    tree = spark.sparkContext.broadcast(
-        ShardTree(np.sort(sample["print"].to_numpy(np.int64)).view(np.uint64), depth, max_bits)
-    )
+    share = max(SAMPLE, SHARD_SAMPLE << depth) / max(count, 1)
+    sample = distinct.filter(share_below(F.col("print"), share)).select("print").toPandas()
+    sample = np.sort(sample["print"].to_numpy(np.int64)).view(np.uint64)
+    trees = spark.sparkContext.broadcast([ShardTree(sample & half, depth, max_bits // 2) for half in HALVES])
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            rows, shard, home = tree.value.deal(f["print"].to_numpy(np.int64).view(np.uint64))
-            yield pd.DataFrame({"shard": shard, "home": home, "key": f["key"].to_numpy()[rows],
-                                "print": f["print"].to_numpy()[rows]})
+            for side, tree in enumerate(trees.value):
+                rows, shard, home = tree.deal(f["print"].to_numpy(np.int64).view(np.uint64) & HALVES[side])
+                yield pd.DataFrame({"side": side, "shard": shard, "home": home, "key": f["key"].to_numpy()[rows],
+                                    "print": f["print"].to_numpy()[rows]})
 
     def pair(f: pd.DataFrame) -> pd.DataFrame:
-        links = near_links(f["key"].to_numpy(), f["print"].to_numpy(np.int64).view(np.uint64), f["home"].to_numpy(), max_bits)
+        prints = f["print"].to_numpy(np.int64).view(np.uint64)
+        links = near_links(f["key"].to_numpy(), prints, f["home"].to_numpy(), max_bits, HALVES[f["side"].iloc[0]])
         found = [pd.DataFrame({"u": u, "v": v}) for u, v in links]
         return pd.concat(found).drop_duplicates() if found else pd.DataFrame({"u": [], "v": []}, dtype="int64")
 
-    dealt = distinct.filter("key IS NOT NULL").mapInPandas(deal, "shard bigint, home boolean, key bigint, print bigint")
-    links = save(dealt.groupBy("shard").applyInPandas(pair, "u bigint, v bigint"), "links")
+    dealt = distinct.filter("key IS NOT NULL").mapInPandas(deal, "side int, shard bigint, home boolean, key bigint, print bigint")
+    links = save(dealt.groupBy("side", "shard").applyInPandas(pair, "u bigint, v bigint"), "links")
     groups = connected_components(distinct.select(F.col("key").alias("id")), links)
     return every.join(
         distinct.join(groups, F.col("key") == F.col("id"), "left").select("print", "component_id"), "print"

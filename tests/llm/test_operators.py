@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -67,6 +68,23 @@ def test_repeated_rows_leave_one(docs):
     assert exact.text_groups(twice).filter("kept").count() == exact.distinct_texts(docs).count()
 
 
+def test_a_fingerprint_has_the_bits_of_most_shingles():
+    for text in ("one TWO  three\tfour five two three four", "a b", "É x y z É x y", ""):
+        words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text).split()
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+        bits = [2 * sum(h >> i & 1 for h in hashes) > len(hashes) for i in range(64)]
+        assert simhash.fingerprint(text.encode(), 3) == sum(b << i for i, b in enumerate(bits))
+
+
+def test_near_duplicates_of_repeated_rows_and_clashing_columns(docs):
+    twice = docs.unionByName(docs).withColumn("print", F.lit(1)).withColumn("component_id", F.lit("x"))
+    once = {r.key: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    again = simhash.near_duplicate_groups(twice).collect()
+    assert len(again) == 2 * docs.count() and {r.key: r.component_id for r in again} == once
+    assert simhash.first_of_groups(twice).columns == twice.columns
+
+
 def test_simhash_groups_equal_brute_force(docs, texts):
     prints = {i: simhash.fingerprint((t or "").encode(), 3) for i, t in texts.items()}
     label = {i: i for i in prints}
@@ -87,13 +105,16 @@ def test_vantage_point_shards_lose_no_pair():
     prints = np.unique(np.concatenate([
         rng.integers(0, 1 << 63, 1500, np.uint64),
         np.uint64(12345) ^ (np.uint64(1) << rng.integers(0, 64, 900, np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 900, np.uint64)),
+        # Many that share their lower half, and so can't be split by it.
+        (rng.integers(0, 1 << 12, 600, np.uint64) << np.uint64(32)) + np.uint64(99),
     ]))
-    keys = np.arange(len(prints))
-    tree = simhash.ShardTree(prints[::3], 3, 3)
-    at, shard, home = tree.deal(prints)
-    assert sorted(at[home]) == list(keys)
-    label = keys.copy()
-    links = [x for s in range(tree.shards) for x in simhash.near_links(keys[at[shard == s]], prints[at[shard == s]], home[shard == s], 3)]
+    keys, links = np.arange(len(prints)), []
+    for half in simhash.HALVES:
+        tree = simhash.ShardTree(prints[::3] & half, 3, 1)
+        at, shard, home = tree.deal(prints & half)
+        assert sorted(at[home]) == list(keys)
+        for s in range(tree.shards):
+            links += simhash.near_links(keys[at[shard == s]], prints[at[shard == s]], home[shard == s], 3, half)
     near = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3, 1))
 
     def grouped(pairs):
