@@ -72,6 +72,15 @@ def test_a_hot_group_spreads_over_all_tasks(spark):
     assert max(r["count"] for r in tasks) < 600 * 599 // 2 / 4
 
 
+def test_many_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.pairs.TASK_PAIRS", 5000)
+    members = spark.range(600).select(F.lit(None).cast("int").alias("g"), F.col("id").alias("c"))
+    found = pair_totals(members.union(members), ["g"], "c")
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("n").alias("weight")).collect()
+    assert len(tasks) >= 36 and sum(r["n"] for r in tasks) == 600 * 601 // 2
+    assert sum(r["weight"] for r in tasks) == 1200 * 1199 // 2
+
+
 def test_total_weight_law(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.01/rating_lines.parquet"))
     sizes = accepted.groupBy("movie_id", "rating_text").count()
