@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyframe.operators.graph import connected_components, group_pagerank
-from tallyframe.operators.pairs import pair_totals, pairs_within
+from tallyframe.operators.graph import connected_components, group_pagerank, top_neighbours
+from tallyframe.operators.pairs import best_partners, pair_totals, pairs_within
 from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans import ratings
 from tallyframe.sources.ratings import accepted_ratings, rating_rejects, read_ratings
@@ -81,6 +81,14 @@ def test_many_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     assert sum(r["weight"] for r in tasks) == 1200 * 1199 // 2
 
 
+def test_only_the_heaviest_links_leave_their_tasks(spark, data_dir):
+    members = spark.range(600).select(F.lit(1).alias("g"), F.col("id").alias("c"))
+    assert best_partners(members, ["g"], "c", 3, buckets=4).count() == 600 * 4 * 3
+    accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet"))
+    for k in (1, 10):
+        assert rows(ratings.customer_top_neighbours(accepted, k)) == rows(top_neighbours(ratings.co_rating_edges(accepted), k))
+
+
 def test_total_weight_law(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.01/rating_lines.parquet"))
     sizes = accepted.groupBy("movie_id", "rating_text").count()
