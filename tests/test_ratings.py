@@ -81,10 +81,10 @@ def test_many_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     assert sum(r["weight"] for r in tasks) == 1200 * 1199 // 2
 
 
-def test_only_the_heaviest_links_leave_their_tasks(spark, data_dir):
+def test_only_the_heaviest_links_leave_their_tasks(spark):
     members = spark.range(600).select(F.lit(1).alias("g"), F.col("id").alias("c"))
     assert best_partners(members, ["g"], "c", 3, buckets=4).count() == 600 * 4 * 3
-    accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet"))
+    accepted = _lines(spark, [f"{i * i % 7},{i * 37 % 50},{i % 3 + 1}" for i in range(900)]).transform(accepted_ratings)
     for k in (1, 10):
         assert rows(ratings.customer_top_neighbours(accepted, k)) == rows(top_neighbours(ratings.co_rating_edges(accepted), k))
 
