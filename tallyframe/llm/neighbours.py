@@ -35,6 +35,8 @@ LEAF_ROWS = 256
 CALIBRATE = 256
 #: Vectors of one leaf that one task compares, and queries that it compares with them at a time.
 PART_ROWS, QUERY_ROWS = 16_384, 256
+#: Visits, about, that a task holds before it passes them on; each carries its query's vector.
+HELD_VISITS = 16_384
 
 
 class Tree:
@@ -145,6 +147,23 @@ def visits_needed(tree: Tree, index: DataFrame, queries: DataFrame, k: int, reca
     return int(met[min(len(met) - 1, int(np.ceil(recall * len(met))))]) + 1
 
 
+def visited_parts(frames: Iterator[pd.DataFrame], tree: Tree, sizes: dict[int, int], visits: int, k: int) -> Iterator[pd.DataFrame]:
+    """The queries with each part of a leaf that they visit, a bounded number of rows at a time."""
+    for f in frames:
+        found = []
+        for i, v in enumerate(_unit(_matrix(f["vector"]))):
+            met = 0
+            for visited, leaf in enumerate(tree.best_first(v)):
+                if visited >= visits and met > k:
+                    break
+                met += sizes.get(leaf, 0)
+                found += [(i, leaf, part) for part in range(-(-sizes.get(leaf, 0) // PART_ROWS))]
+            if len(found) >= HELD_VISITS or i == len(f) - 1:
+                at, leaf, part = np.array(found, np.int64).reshape(-1, 3).T
+                yield f.iloc[at].assign(leaf=leaf, part=part)[["query", "vector", "leaf", "part"]]
+                found = []
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.94, vector: str = "embedding", key: str = "vec_id"
 ) -> DataFrame:
@@ -182,22 +201,10 @@ def nearest_neighbours(
     # One count for each leaf, of which there are no more than sampled vectors.
     sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
 
-    def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            found = []
-            for i, v in enumerate(_unit(_matrix(f["vector"]))):
-                met = 0
-                for visited, leaf in enumerate(shared.value.best_first(v)):
-                    if visited >= visits and met > k:
-                        break
-                    met += sizes.get(leaf, 0)
-                    found += [(i, leaf, part) for part in range(-(-sizes.get(leaf, 0) // PART_ROWS))]
-            at, leaf, part = np.array(found, np.int64).reshape(-1, 3).T
-            yield f.iloc[at].assign(leaf=leaf, part=part)[["query", "vector", "leaf", "part"]]
-
     counts = spark.createDataFrame([(leaf, -(-n // PART_ROWS)) for leaf, n in sizes.items()], "leaf bigint, parts bigint")
     held = index.join(F.broadcast(counts), "leaf").withColumn("part", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("parts")))
-    probes = queries.mapInPandas(probe, "query bigint, vector array<float>, leaf bigint, part bigint")
+    probes = queries.mapInPandas(
+        lambda frames: visited_parts(frames, shared.value, sizes, visits, k), "query bigint, vector array<float>, leaf bigint, part bigint")
     found = held.groupBy("leaf", "part").cogroup(probes.groupBy("leaf", "part")).applyInPandas(
         lambda rows, asks: _nearest(asks, rows, k + 1), _FOUND)
     near = _best(found, k + 1).select("query", "score", F.explode("ids").alias("near"))

@@ -1,6 +1,7 @@
 """Nearest neighbours beyond the tree's usual case, on vectors made up for the tests."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyframe.llm import neighbours
@@ -24,3 +25,13 @@ def test_repeated_ids_and_empty_tables(spark):
     got = neighbours.nearest_neighbours(frame, F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1), (2, 2)]
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_visits_are_passed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(neighbours, "HELD_VISITS", 10)
+    rows = np.random.default_rng(3).normal(size=(100, 4))
+    tree = neighbours.Tree(rows, 8)
+    asks = pd.DataFrame({"query": range(100), "vector": list(rows)})
+    pieces = list(neighbours.visited_parts(iter([asks]), tree, dict.fromkeys(range(tree.leaves), 20), 3, 5))
+    assert max(map(len, pieces)) < 13
+    assert pd.concat(pieces)["query"].tolist() == [q for q in range(100) for _ in range(3)]
