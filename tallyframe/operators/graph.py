@@ -6,12 +6,16 @@ round with a reliable checkpoint, so a lost executor only replays one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.skew import salt
 from tallyframe.workspace import checkpoint_root
 
+#: Members of one group that a task of :func:`group_pagerank` reads, about.
+SALTED_MEMBERS = 100_000
+
 
 def directed(edges: DataFrame) -> DataFrame:
     """Both directions of every non-loop edge: ``(src, dst, weight)``."""
@@ -158,36 +162,53 @@ def group_pagerank(
     x = score/strength and T the group's sum of m * x, what flows into v is the sum of
     m * (T - m * x).  A step thus costs one pass over the members, also in large groups.
 
-    Stops when no score changes by more than ``tol`` relative to itself; the error left
-    is then within a few times ``tol`` of each score.  Members without links are left out.
+    As links have no direction, x solves a symmetric positive system, which conjugate gradients
+    solve in far fewer steps than a walk takes to settle.  The members stay dealt by id and by
+    group between steps, so only sums are shuffled.  Stops when no score can be off by more than
+    ``tol`` relative to itself.  Members without links are left out.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     members = rows.groupBy(*group, F.col(member).alias("id")).agg(F.count(F.lit(1)).alias("m"))
-    members = members.withColumn("_salt", salt("id"))
-    sizes = members.groupBy(*group).agg(
-        F.sum("m").alias("n"), F.count(F.lit(1)).alias("_members"), F.collect_set("_salt").alias("_salt")
-    )
-    sizes = sizes.filter("_members > 1").withColumn("_salt", F.explode("_salt")).drop("_members")
-    members = members.join(sizes, [*group, "_salt"]).checkpoint(eager=True)
-    score = members.groupBy("id").agg(
+    sizes = members.groupBy(*group).agg(F.sum("m").alias("n"), F.count(F.lit(1)).alias("_members")).filter("_members > 1")
+    # A hot group's members are spread over salts; each gets the group's sum.
+    salts = F.ceil(F.col("_members") / SALTED_MEMBERS).cast("int").alias("salts")
+    sizes = sizes.select(*group, "n", salts, F.monotonically_increasing_id().alias("_g")).checkpoint(eager=True)
+    members = members.join(sizes, group).select(
+        "id", "_g", "m", "n", "salts", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int").alias("_salt")
+    ).checkpoint(eager=True)
+    state = members.groupBy("id").agg(
         F.sum(F.col("m") * (F.col("n") - F.col("m"))).alias("strength"), F.sum(F.col("m") * F.col("m")).alias("own")
     ).checkpoint(eager=True)
-    n = score.count()
-    score = score.withColumn("score", F.lit(1.0 / max(n, 1)))
-    x = F.col("score") / F.col("strength")
-    for _ in range(max_iter if n else 0):
-        totals = members.join(score.select("id", x.alias("x")), "id").groupBy(*group).agg(
-            F.sum(F.col("m") * F.col("x")).alias("total"), F.collect_set("_salt").alias("_salt")
-        ).withColumn("_salt", F.explode("_salt"))
-        flow = members.join(totals, [*group, "_salt"]).groupBy("id").agg(F.sum(F.col("m") * F.col("total")).alias("_in"))
-        new = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("_in") - F.col("own") * x)
-        score = score.join(flow, "id").select(
-            "id", "strength", "own", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("change")
-        ).checkpoint(eager=True)
-        if score.agg(F.max("change")).first()[0] < tol:
+    n = state.count()
+    if not n:
+        return state.select(F.col("id").alias(member), F.lit(0.0).alias("score"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_id = members.select("id", "_g", "m", "salts").repartition(parts, "id").persist(StorageLevel.DISK_ONLY)
+    by_group = members.select("id", "_g", "m", "_salt").repartition(parts, "_g", "_salt").persist(StorageLevel.DISK_ONLY)
+    base = (1.0 - damping) / n
+    # ``left`` is what the equations still lack, ``way`` the direction of the next step.
+    state = state.select("id", "strength", "own", F.lit(0.0).alias("x"), F.lit(base).alias("left"), (base / F.col("strength")).alias("way"))
+    size = state.agg(F.sum(base * F.col("way"))).first()[0]
+    for _ in range(max_iter):
+        totals = by_id.join(state.select("id", "way"), "id").groupBy("_g").agg(
+            F.sum(F.col("m") * F.col("way")).alias("total"), F.max("salts").alias("salts")
+        ).select("_g", "total", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("_salt"))
+        flow = by_group.join(totals, ["_g", "_salt"]).groupBy("id").agg(F.sum(F.col("m") * F.col("total")).alias("_in"))
+        effect = F.col("strength") * F.col("way") - damping * (F.col("_in") - F.col("own") * F.col("way"))
+        state = state.join(flow, "id").select(*state.columns, effect.alias("effect")).checkpoint(eager=True)
+        step = size / state.agg(F.sum(F.col("way") * F.col("effect"))).first()[0]
+        left = F.col("left") - step * F.col("effect")
+        before, (size, most) = size, state.agg(F.sum(left * left / F.col("strength")), F.max(F.abs(left))).first()
+        state = state.select(
+            "id", "strength", "own", (F.col("x") + step * F.col("way")).alias("x"), left.alias("left"),
+            (left / F.col("strength") + size / before * F.col("way")).alias("way"),
+        )
+        # No inverse entry is negative, so scores are off by no larger a share than their equations.
+        if most <= tol * base:
             break
     else:
-        if n:
-            raise RuntimeError("PageRank did not converge")
-    return score.select(F.col("id").alias(member), "score")
+        raise RuntimeError("PageRank did not converge")
+    by_id.unpersist()
+    by_group.unpersist()
+    return state.select(F.col("id").alias(member), (F.col("strength") * F.col("x")).alias("score"))

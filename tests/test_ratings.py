@@ -156,6 +156,14 @@ def test_pagerank_of_one_large_group(spark):
     assert n == 100_000 and abs(low * n - 1) < 1e-6 and abs(high * n - 1) < 1e-6
 
 
+def test_pagerank_of_a_star_takes_few_steps(spark):
+    # A walk on a star swings between hub and leaves and settles only after more than a hundred steps.
+    links = spark.range(1, 41).select(F.col("id").alias("g"), F.explode(F.array(F.lit(0), "id")).alias("customer_id"))
+    scores = dict(rows(group_pagerank(links, ["g"], "customer_id", max_iter=6), ndigits=15))
+    hub = (0.15 / 41 + 0.85) / 1.85
+    assert len(scores) == 41 and abs(scores[0] - hub) < 1e-9 and abs(scores[7] - (1 - hub) / 40) < 1e-9
+
+
 def test_pagerank_without_links(spark):
     lonely = spark.createDataFrame([(1, 7), (1, 7), (2, 8)], "g int, customer_id bigint")
     assert group_pagerank(lonely, ["g"], "customer_id").count() == 0
