@@ -20,6 +20,7 @@ from tallyframe.operators.sketches import approx_distinct
 from tallyframe.plans.outputs import JobOutput, written_report
 from tallyframe.sources.ratings import accepted_ratings, parse_ratings, rating_rejects, read_ratings
 from tallyframe.sources.tables import read_table
+from tallyframe.workspace import materialize
 
 GROUP = ["movie_id", "rating_text"]
 
@@ -135,9 +136,10 @@ def customer_components(accepted: DataFrame) -> DataFrame:
 def rating_prediction_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels per (movie, customer) pair (mean of its ratings), split into train and held-out pairs.
 
-    Held out: customer_id divisible by 10 and a movie_id ending in an odd digit.
+    Held out: customer_id divisible by 10 and a movie_id ending in an odd digit.  The labels
+    are saved, as fitting reads them many times.
     """
-    labels = accepted.groupBy("movie_id", "customer_id").agg(F.avg("rating").alias("label"))
+    labels = materialize(accepted.groupBy("movie_id", "customer_id").agg(F.avg("rating").alias("label")))
     held = (F.pmod(F.col("customer_id"), F.lit(10)) == 0) & F.substring("movie_id", -1, 1).isin("1", "3", "5", "7", "9")
     return labels.filter(~held), labels.filter(held)
 

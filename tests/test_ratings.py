@@ -196,6 +196,12 @@ def test_trailing_return_and_inner_line_end_stay_in_fields(spark):
     assert [r.movie_id for r in read_ratings(lines).collect()] == ["391 \u0085"]
 
 
+def test_labels_are_saved_before_they_are_fitted(spark):
+    for part in ratings.rating_prediction_split(accepted_ratings(_lines(spark, SAMPLE))):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "ExistingRDD" in plan and "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_prediction_beats_movie_mean(spark, data_dir):
     accepted = accepted_ratings(spark.read.parquet(f"{data_dir}/sf0.01/rating_lines.parquet"))
     train, test = ratings.rating_prediction_split(accepted)
