@@ -56,3 +56,10 @@ def test_the_graph_is_saved_in_few_bytes_and_sorted_once(spark):
     assert [tuple(r) for r in graph.limit(2).collect()] == [(0, 1, 1), (0, 2, 1)]
     # The table and the text report are most of it.
     assert _saved_bytes(spark) - before < 30 * graph.count()
+
+
+def test_the_graph_report_is_saved_in_few_bytes(spark):
+    before = _saved_bytes(spark)
+    report = ratings.co_rating_graph_report_query(spark, _many_links(spark))
+    assert [tuple(r) for r in report.orderBy("line_no").limit(2).collect()] == [(1, "(0,1) 1"), (2, "(0,2) 1")]
+    assert _saved_bytes(spark) - before < 30 * report.count()
