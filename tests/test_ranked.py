@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyframe.operators import ranked
 from tallyframe.operators.pairs import pair_totals, ranked_pair_totals
 from tallyframe.plans import ratings
+from tallyframe.streaming.graph import edge_increments
+from tallyframe.streaming.queries import co_rating_graph_stream_query
 
 
 def _members(spark, factor=1):
@@ -63,3 +65,24 @@ def test_the_graph_report_is_saved_in_few_bytes(spark):
     report = ratings.co_rating_graph_report_query(spark, _many_links(spark))
     assert [tuple(r) for r in report.orderBy("line_no").limit(2).collect()] == [(1, "(0,1) 1"), (2, "(0,2) 1")]
     assert _saved_bytes(spark) - before < 30 * report.count()
+
+
+def test_the_streamed_graph_is_logged_and_ordered_in_few_bytes(spark):
+    before = _saved_bytes(spark)
+    graph = co_rating_graph_stream_query(spark, _many_links(spark))
+    assert [tuple(r) for r in graph.limit(2).collect()] == [(0, 1, 1), (0, 2, 1)]
+    assert graph.count() == 1000 * 999 // 2 and "rangepartitioning" not in graph._jdf.queryExecution().executedPlan().toString()
+    assert _saved_bytes(spark) - before < 10 * graph.count()
+
+
+def test_new_members_meet_all_and_old_ones_do_not_meet_each_other(spark):
+    # Counts before and now, of members made up for the test.
+    before = {(g, c): (g * c) % 3 for g in range(4) for c in range(40)}
+    now = {(g, c): s + (c % 5 == g) for (g, c), s in before.items()}
+    members = spark.createDataFrame([(str(g), "5", c, s, now[g, c] - s) for (g, c), s in before.items()], "movie_id string, rating_text string, customer_id long, s long, d long")
+    group = ["movie_id", "rating_text", "customer_id"]
+    found = edge_increments(members.filter("s > 0").select(*group, "s"), members.filter("d > 0").select(*group, "d"))
+    weight = lambda held, a, b: sum(held[g, a] * (held[g, a] - 1) // 2 if a == b else held[g, a] * held[g, b] for g in range(4))
+    gained = {(a, b): weight(now, a, b) - weight(before, a, b) for a in range(40) for b in range(a, 40)}
+    summed = found.groupBy("customer_a", "customer_b").agg(F.sum("weight")).collect()
+    assert {(a, b): n for a, b, n in summed} == {pair: n for pair, n in gained.items() if n}
